@@ -1,0 +1,109 @@
+"""Plain-SQL statements of what the jobs compute, for checking them.
+
+Each constant is one DuckDB query over views named like the tables
+(``telemetry_raw``, ``track_points``, ``members``, ``enrolments``,
+``feed_lines``).  They state the rules directly and slowly (row numbers,
+windows, self-joins), which makes them a good second opinion on the
+distributed jobs.  The tests run both and compare the results.
+"""
+
+from __future__ import annotations
+
+# Text that reads as a number: sign, digits, fraction, exponent.
+_NUMBER = r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*"
+
+
+def _finite(expr: str) -> str:
+    value = f"TRY_CAST(trim({expr}) AS DOUBLE)"
+    return f"(CASE WHEN regexp_full_match({expr}, '{_NUMBER}') AND isfinite({value}) THEN {value} END)"
+
+
+def _lat(expr: str) -> str:
+    v = _finite(expr)
+    return f"(CASE WHEN {v} BETWEEN -90 AND 90 THEN {v} END)"
+
+
+def _lon(expr: str) -> str:
+    v = _finite(expr)
+    return f"(CASE WHEN {v} BETWEEN -180 AND 180 THEN {v} END)"
+
+
+def with_geocode(relation: str, lat: str, lon: str) -> str:
+    """``relation`` (a table or subquery) with its rows plus ``geocode`` (8 characters).
+
+    ``lat`` and ``lon`` are numeric expressions over the relation's columns,
+    NULL when unusable.  Characters come from the same (3-bit, 2-bit) field
+    table as the Spark expression.
+    """
+    from railspark.functions.geo import GEOHASH_BY_FIELDS, geohash_fields
+
+    chars = " || ".join(
+        f"substr('{GEOHASH_BY_FIELDS}', (((_g{a} >> {sa}) & 7) * 4 + ((_g{b} >> {sb}) & 3) + 1)::INTEGER, 1)"
+        for a, sa, b, sb in geohash_fields(8)
+    )
+    return f"""(
+  SELECT * EXCLUDE (_gx, _gy),
+         CASE WHEN _gx IS NOT NULL AND _gy IS NOT NULL THEN {chars} END AS geocode
+  FROM (
+    SELECT *,
+      CASE WHEN {lon} IS NOT NULL THEN least(floor((({lon} + 180) / 360) * 1048576), 1048575)::BIGINT END AS _gx,
+      CASE WHEN {lat} IS NOT NULL THEN least(floor((({lat} + 90) / 180) * 1048576), 1048575)::BIGINT END AS _gy
+    FROM {relation}
+  )
+)"""
+
+
+def _haversine(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    a = (
+        f"(pow(sin(radians({lat2} - {lat1}) / 2), 2) + cos(radians({lat1})) * cos(radians({lat2})) "
+        f"* pow(sin(radians({lon2} - {lon1}) / 2), 2))"
+    )
+    return f"(6371.0 * 2 * atan2(sqrt({a}), sqrt(1 - {a})))"
+
+
+_EXPORT = "regexp_full_match(source_file, '[0-9]{1,5}_(.*?)_(.*?)_ALLOUT(.*?).CSV')"
+
+# Readings numbered in (file, line) order, from export files only.
+NUMBERED_READINGS_SQL = f"""
+SELECT row_number() OVER (ORDER BY source_file, line_no) AS seq, *
+FROM telemetry_raw WHERE {_EXPORT}
+"""
+
+_POINTS = with_geocode(
+    f"(SELECT number, track_km, track_name, {_lat('lat')} AS plat, {_lon('lon')} AS plon FROM track_points)",
+    "plat",
+    "plon",
+)
+
+
+def _placement(readings: str, key: str) -> str:
+    """Nearest point of the reading's own cell for every row of ``readings``.
+
+    ``readings`` must have a unique ``key`` and text ``latitude``, ``longitude``.
+    """
+    located = with_geocode(
+        f"(SELECT *, {_lat('latitude')} AS rlat, {_lon('longitude')} AS rlon FROM {readings})", "rlat", "rlon"
+    )
+    dist = _haversine("r.rlat", "r.rlon", "p.plat", "p.plon")
+    return f"""
+WITH r AS (SELECT * FROM {located}),
+c AS (
+  SELECT r.{key} AS k, p.number, p.track_km, p.track_name, {dist} AS d
+  FROM r JOIN {_POINTS} p ON r.geocode = p.geocode
+),
+b AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY k ORDER BY d, number) AS rk FROM c
+  ) WHERE rk = 1 AND d < 1000
+)
+SELECT r.*, b.number AS point_number, b.track_km AS trackkm, b.track_name AS trackname
+FROM r LEFT JOIN b ON r.{key} = b.k
+"""
+
+
+# join_nearest_track: every raw row with its cell and nearest point of that cell.
+NEAREST_TRACK_SQL = f"""
+SELECT source_file, line_no, geocode, trackkm, trackname FROM (
+{_placement("(SELECT row_number() OVER () AS _rid, * FROM telemetry_raw)", "_rid")}
+)
+"""
