@@ -99,13 +99,15 @@ def place_readings(
     precision: int = 8,
     max_km: float = 1000.0,
     broadcast: bool | None = None,
+    keep_cell: bool = False,
 ) -> DataFrame:
     """Add ``geocode`` and ``_best``, the nearest candidate of the reading's cell.
 
     ``index`` comes from :func:`candidate_index`.  ``_best`` is a struct
     ``(d, number, track_km, track_name)``, NULL when no candidate is closer
     than ``max_km``.  ``broadcast=None`` measures the index and broadcasts it
-    when small enough.
+    when small enough.  ``keep_cell`` also keeps the integer cell numbers
+    ``_gh_x``, ``_gh_y``, which are cheaper to filter and group on than text.
     """
     if broadcast is None:
         side = broadcast_if_small(index)
@@ -120,6 +122,7 @@ def place_readings(
     placed = joined.select(*base.columns, *CELL_KEYS, best.alias("_best"))
     return placed.select(
         *base.columns,
+        *(CELL_KEYS if keep_cell else []),
         geocode_of_cell(precision).alias("geocode"),
         F.when(F.col("_best.d") < F.lit(max_km), F.col("_best")).alias("_best"),
     )
