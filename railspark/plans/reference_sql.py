@@ -107,3 +107,351 @@ SELECT source_file, line_no, geocode, trackkm, trackname FROM (
 {_placement("(SELECT row_number() OVER () AS _rid, * FROM telemetry_raw)", "_rid")}
 )
 """
+
+_READINGS = f"(SELECT * FROM telemetry_raw WHERE {_EXPORT})"
+_NUMBERED = f"(SELECT row_number() OVER (ORDER BY source_file, line_no) AS seq, * FROM {_READINGS})"
+_DEDUPED = "(SELECT DISTINCT * FROM telemetry_raw)"
+_DEDUPED_READINGS = f"(SELECT DISTINCT * FROM {_READINGS})"
+
+
+def _number_sql(col: str) -> str:
+    return _finite(col)
+
+
+def _md5_draw(field: str) -> str:
+    return f"('0x' || substr(md5(concat_ws(':', '0', '{field}', seq::VARCHAR)), 1, 8))::BIGINT"
+
+
+_TEMPERATURE = f"(40 + {_md5_draw('temperature')} % 41)::INTEGER"
+_HUMIDITY = f"('0.' || lpad(({_md5_draw('humidity')} % 100)::VARCHAR, 2, '0'))"
+
+# geocell_index: surveyed points with usable coordinates grouped by cell, in number order.
+GEOCELL_INDEX_SQL = f"""
+SELECT geocode,
+       list(struct_pack(number := number, lat := lat, lon := lon, track_km := track_km, track_name := track_name)
+            ORDER BY number) AS points
+FROM {with_geocode(f"(SELECT *, {_lat('lat')} AS plat, {_lon('lon')} AS plon FROM track_points)", "plat", "plon")}
+WHERE geocode IS NOT NULL
+GROUP BY geocode
+"""
+
+# geocode_table: every raw row with the geohash of its position.
+GEOCODE_TABLE_SQL = f"""
+SELECT source_file, line_no, latitude, longitude, geocode
+FROM {with_geocode("telemetry_raw", _lat("latitude"), _lon("longitude"))}
+"""
+
+# pair_distances: each surveyed point and the next one of the same track.
+PAIR_DISTANCES_SQL = f"""
+SELECT number, next_number, {_haversine("plat", "plon", "nlat", "nlon")} AS km FROM (
+  SELECT number, plat, plon,
+         lead(number) OVER w AS next_number, lead(plat) OVER w AS nlat, lead(plon) OVER w AS nlon
+  FROM (SELECT number, track_name, {_lat('lat')} AS plat, {_lon('lon')} AS plon
+        FROM track_points WHERE track_name IS NOT NULL)
+  WINDOW w AS (PARTITION BY track_name ORDER BY number)
+) WHERE next_number IS NOT NULL
+"""
+
+# number_readings: the 1-based ordinal of export readings in (file, line) order.
+NUMBER_READINGS_SQL = f"SELECT seq, source_file, line_no FROM {_NUMBERED}"
+
+# sample_every_nth: readings whose ordinal is divisible by 11.
+SAMPLE_EVERY_NTH_SQL = f"SELECT seq, source_file, line_no FROM {_NUMBERED} WHERE seq % 11 = 0"
+
+# assign_batches: batches of 20,000 readings.
+ASSIGN_BATCHES_SQL = f"SELECT seq, (seq - 1) // 20000 + 1 AS batch, source_file, line_no FROM {_NUMBERED}"
+
+# car_flat: the twelve text fields of every raw row.
+CAR_FLAT_SQL = """
+SELECT source_file, line_no, somat_time AS somattime, kmh, car_orient AS carorient, latitude AS lat,
+       longitude AS lon, min_cfa AS min, max_cfa AS max, acc_r3 AS r3, acc_r4 AS r4,
+       track_name AS trackname, direction, track_km AS trackkm
+FROM telemetry_raw
+"""
+
+_CFA = "struct_pack(min := min_cfa, max := max_cfa) AS cfa"
+_ACC = "struct_pack(r3 := acc_r3, r4 := acc_r4) AS acc"
+_GPS = "struct_pack(lat := latitude, lon := longitude) AS gps"
+
+# car_nested: car records with the force and acceleration structs.
+CAR_NESTED_SQL = f"""
+SELECT source_file, line_no, somat_time AS somattime, kmh, car_orient AS carorient, latitude AS lat,
+       longitude AS lon, {_CFA}, {_ACC}, track_name AS trackname, direction, track_km AS trackkm
+FROM telemetry_raw
+"""
+
+# car_document: car documents with the coordinates in gps.
+CAR_DOCUMENT_SQL = f"""
+SELECT source_file, line_no, somat_time AS somattime, kmh, car_orient AS carorient, {_CFA}, {_ACC},
+       track_name AS trackname, direction, track_km AS trackkm, {_GPS}
+FROM telemetry_raw
+"""
+
+# car_document_geocoded: car documents plus the geohash of the position.
+CAR_DOCUMENT_GEOCODED_SQL = f"""
+SELECT source_file, line_no, somat_time AS somattime, kmh, car_orient AS carorient, {_CFA}, {_ACC},
+       track_name AS trackname, direction, track_km AS trackkm, {_GPS}, geocode
+FROM {with_geocode("telemetry_raw", _lat("latitude"), _lon("longitude"))}
+"""
+
+# env_flat: numbered readings with the seed-0 temperature and humidity draws.
+ENV_FLAT_SQL = f"""
+SELECT seq, somat_time AS somattime, {_TEMPERATURE} AS temperature, {_HUMIDITY} AS humidity,
+       latitude AS lat, longitude AS lon
+FROM {_NUMBERED}
+"""
+
+# env_document: env_flat with the coordinates in gps.
+ENV_DOCUMENT_SQL = f"""
+SELECT seq, somat_time AS somattime, {_TEMPERATURE} AS temperature, {_HUMIDITY} AS humidity, {_GPS}
+FROM {_NUMBERED}
+"""
+
+_STREAM_TYPED = f"""
+  TRY_CAST(trim(i_segment) AS BIGINT) AS iSegment, {_finite('somat_time')} AS SomatTime, {_finite('kmh')} AS kmh,
+  car_orient AS CarOrient, eorl AS EorL, direction AS Direction, {_finite('rock')} AS Rock,
+  TRY_CAST(trim(replace(latacc, '.', '')) AS BIGINT) AS LATACC, {_finite('pipe_b')} AS PipeB,
+  {_finite('latitude')} AS latitude, {_finite('longitude')} AS longitude"""
+
+# stream_record: typed stream records of every raw row.
+STREAM_RECORD_SQL = f"SELECT source_file, line_no, {_STREAM_TYPED} FROM telemetry_raw"
+
+# stream_batch_files: stream records with batch and seq (batches of 20,000).
+STREAM_BATCH_FILES_SQL = f"""
+SELECT (seq - 1) // 20000 + 1 AS batch, seq, iSegment, SomatTime, kmh, CarOrient, EorL, Direction, LATACC,
+       latitude, longitude
+FROM (SELECT seq, {_STREAM_TYPED} FROM {_NUMBERED})
+"""
+
+_BULK = f"""
+SELECT seq, (seq - 1) // 20000 + 1 AS batch, somat_time AS somattime, kmh, car_orient AS carorient, {_CFA}, {_ACC},
+       track_name AS trackname, direction, track_km AS trackkm, {_GPS}, geocode
+FROM {with_geocode(_NUMBERED, _lat("latitude"), _lon("longitude"))}
+"""
+
+# bulk_load_car_documents: the geocoded, batched car documents of export readings.
+BULK_LOAD_SQL = _BULK
+
+# scan_collection: the same documents read back from the collection.
+SCAN_COLLECTION_SQL = _BULK
+
+# append_collection: every document twice, with the round number.
+APPEND_COLLECTION_SQL = f"SELECT 1 AS copy, * FROM ({_BULK}) UNION ALL SELECT 2 AS copy, * FROM ({_BULK})"
+
+# raw_to_sensor_csv: the numbered car rows.
+RAW_TO_SENSOR_CSV_SQL = f"""
+SELECT seq, somat_time AS somattime, kmh, car_orient AS carorient, latitude AS lat, longitude AS lon,
+       min_cfa AS min, max_cfa AS max, acc_r3 AS r3, acc_r4 AS r4, track_name AS trackname, direction,
+       track_km AS trackkm
+FROM {_NUMBERED}
+"""
+
+# raw_to_sensor_json: the numbered nested car documents.
+RAW_TO_SENSOR_JSON_SQL = f"""
+SELECT seq, somat_time AS somattime, kmh, car_orient AS carorient, latitude AS lat, longitude AS lon,
+       {_CFA}, {_ACC}, track_name AS trackname, direction, track_km AS trackkm
+FROM {_NUMBERED}
+"""
+
+# json_to_parquet: the car documents as converted, one row per raw row.
+JSON_TO_PARQUET_SQL = f"""
+SELECT struct_pack(r3 := acc_r3, r4 := acc_r4) AS acc, car_orient AS carorient,
+       struct_pack(max := max_cfa, min := min_cfa) AS cfa, direction, kmh, latitude AS lat, longitude AS lon,
+       somat_time AS somattime, track_km AS trackkm, track_name AS trackname
+FROM {_READINGS}
+"""
+
+_CARS = f"(SELECT seq, latitude AS lat, longitude AS lon, somat_time AS somattime, kmh, track_name AS trackname FROM {_NUMBERED})"
+_ENV = f"(SELECT seq, latitude AS lat, longitude AS lon, somat_time AS somattime FROM {_NUMBERED} WHERE seq % 11 = 0)"
+
+# parquet_location_join: environment and car rows with equal coordinate text.
+PARQUET_LOCATION_JOIN_SQL = f"""
+SELECT e.seq AS env_seq, c.seq AS car_seq, e.lat, e.lon, e.somattime AS env_somattime,
+       c.somattime AS car_somattime, c.kmh, c.trackname
+FROM {_ENV} e JOIN {_CARS} c ON e.lat = c.lat AND e.lon = c.lon
+"""
+
+# join_location_using: the same pairs, key columns once.
+JOIN_LOCATION_USING_SQL = f"""
+SELECT c.lat, c.lon, c.seq AS car_seq, c.kmh, c.trackname, e.seq AS env_seq, e.somattime AS env_somattime
+FROM {_CARS} c JOIN {_ENV} e ON e.lat = c.lat AND e.lon = c.lon
+"""
+
+# join_cardinality: the number of those pairs.
+JOIN_CARDINALITY_SQL = f"SELECT count(*)::BIGINT AS pairs FROM ({PARQUET_LOCATION_JOIN_SQL})"
+
+# preview: the first 20 pairs by (env_seq, car_seq).
+PREVIEW_SQL = f"SELECT * FROM ({PARQUET_LOCATION_JOIN_SQL}) ORDER BY env_seq, car_seq LIMIT 20"
+
+_PLAIN_JOIN = """
+SELECT m.code, m.row_id AS r_row_id, e.row_id AS s_row_id, m.name, m.address, e.faculty
+FROM members m JOIN enrolments e ON m.code = e.code
+"""
+
+# late_materialized_join, early_materialized_join, join_inverted_index: the plain inner join on code.
+DECOMPOSED_JOIN_SQL = _PLAIN_JOIN
+
+# join_index: pairs of row ids with equal codes.
+JOIN_INDEX_SQL = """
+SELECT m.code, m.row_id AS left_id, e.row_id AS right_id FROM members m JOIN enrolments e ON m.code = e.code
+"""
+
+# matched_row_ids: members whose code occurs in enrolments.
+MATCHED_ROW_IDS_SQL = "SELECT row_id, code FROM members WHERE code IN (SELECT code FROM enrolments)"
+
+# reconstruct_tuples: those members' whole rows.
+RECONSTRUCT_TUPLES_SQL = (
+    "SELECT row_id, code, name, address FROM members WHERE code IN (SELECT code FROM enrolments)"
+)
+
+# inverted_index: member ids per code.
+INVERTED_INDEX_SQL = """
+SELECT code, list(DISTINCT row_id ORDER BY row_id) AS row_ids FROM members WHERE code IS NOT NULL GROUP BY code
+"""
+
+# join_posting_lists: codes on both sides with both id lists.
+JOIN_POSTING_LISTS_SQL = """
+SELECT l.code, l.ids AS left_ids, r.ids AS right_ids FROM
+  (SELECT code, list(DISTINCT row_id ORDER BY row_id) AS ids FROM members WHERE code IS NOT NULL GROUP BY code) l
+JOIN
+  (SELECT code, list(DISTINCT row_id ORDER BY row_id) AS ids FROM enrolments WHERE code IS NOT NULL GROUP BY code) r
+ON l.code = r.code
+"""
+
+# decompose_columns: one (attribute, row_id, value) row per member and attribute.
+DECOMPOSE_COLUMNS_SQL = """
+SELECT 'code' AS attribute, row_id, code::VARCHAR AS value FROM members
+UNION ALL SELECT 'name', row_id, name FROM members
+UNION ALL SELECT 'address', row_id, address FROM members
+"""
+
+# count_distinct_keys: exact distinct counts of the join and location columns.
+COUNT_DISTINCT_KEYS_SQL = """
+SELECT 'members' AS table_name, 'code' AS column_name, count(DISTINCT code)::BIGINT AS distinct_values FROM members
+UNION ALL SELECT 'enrolments', 'code', count(DISTINCT code)::BIGINT FROM enrolments
+UNION ALL SELECT 'telemetry_raw', 'latitude', count(DISTINCT latitude)::BIGINT FROM telemetry_raw
+UNION ALL SELECT 'telemetry_raw', 'longitude', count(DISTINCT longitude)::BIGINT FROM telemetry_raw
+"""
+
+_PLACED_READINGS = _placement(f"(SELECT row_number() OVER () AS _rid, * FROM {_READINGS})", "_rid")
+
+# count_records: readings, environment records, geocoded and matched readings.
+COUNT_RECORDS_SQL = f"""
+WITH p AS ({_PLACED_READINGS})
+SELECT 'readings' AS metric, count(*)::BIGINT AS value FROM p
+UNION ALL SELECT 'environment', (count(*) // 11)::BIGINT FROM p
+UNION ALL SELECT 'geocoded', count(geocode)::BIGINT FROM p
+UNION ALL SELECT 'matched', count(trackname)::BIGINT FROM p
+"""
+
+# layout_by_hash: code mod 3, NULL to 0.
+LAYOUT_BY_HASH_SQL = "SELECT row_id, code, coalesce(((code % 3) + 3) % 3, 0)::INTEGER AS partition_no FROM members"
+
+# layout_by_range: bounds 21 and 31.
+LAYOUT_BY_RANGE_SQL = """
+SELECT row_id, code,
+       (CASE WHEN code IS NULL THEN 0 ELSE (code >= 21)::INTEGER + (code >= 31)::INTEGER END)::INTEGER AS partition_no
+FROM members
+"""
+
+# tag_partition: the hash placement with base 0.
+TAG_PARTITION_SQL = (
+    "SELECT row_id, code, coalesce(((code % 3) + 3) % 3, 0)::INTEGER AS partition_id FROM members"
+)
+
+# partition_counts: rows per hash partition, empty ones included.
+PARTITION_COUNTS_SQL = """
+SELECT p.partition_no, count(m.row_id)::BIGINT AS row_count
+FROM (SELECT range::INTEGER AS partition_no FROM range(3)) p
+LEFT JOIN members m ON coalesce(((m.code % 3) + 3) % 3, 0) = p.partition_no
+GROUP BY p.partition_no
+"""
+
+# dedupe_raw_lines: one row per (file, line).
+DEDUPE_RAW_LINES_SQL = f"SELECT * FROM {_DEDUPED}"
+
+# raw_row_quarantine: readings whose position cannot be used, with the reason.
+RAW_ROW_QUARANTINE_SQL = f"""
+SELECT source_file, line_no, reason FROM (
+  SELECT source_file, line_no,
+    CASE WHEN latitude IS NULL OR longitude IS NULL THEN 'missing_coordinate'
+         WHEN {_lat('latitude')} IS NULL OR {_lon('longitude')} IS NULL THEN 'bad_coordinate'
+         WHEN {_lat('latitude')} = 0 AND {_lon('longitude')} = 0 THEN 'lost_fix' END AS reason
+  FROM {_READINGS}
+) WHERE reason IS NOT NULL
+"""
+
+# lookup_quality_report: unusable points, and points repeating an earlier position.
+LOOKUP_QUALITY_REPORT_SQL = f"""
+WITH p AS (SELECT number, {_lat('lat')} AS plat, {_lon('lon')} AS plon FROM track_points)
+SELECT number, 'bad_coordinate' AS problem, NULL::BIGINT AS first_number FROM p WHERE plat IS NULL OR plon IS NULL
+UNION ALL
+SELECT a.number, 'repeated_position', min(b.number)
+FROM p a JOIN p b ON a.plat = b.plat AND a.plon = b.plon AND b.number < a.number
+GROUP BY a.number
+"""
+
+# run_summary: per export file, lines, repeats, time range, top speed, located lines.
+RUN_SUMMARY_SQL = f"""
+SELECT source_file, count(DISTINCT line_no)::BIGINT AS lines,
+       (count(*) - count(DISTINCT line_no))::BIGINT AS repeated,
+       min({_finite('somat_time')}) AS first_somat, max({_finite('somat_time')}) AS last_somat,
+       max({_finite('kmh')}) AS max_kmh,
+       count(DISTINCT CASE WHEN {_lat('latitude')} IS NOT NULL AND {_lon('longitude')} IS NOT NULL
+                           THEN line_no END)::BIGINT AS located
+FROM {_READINGS} GROUP BY source_file
+"""
+
+_PLACED_LINES = _placement(f"(SELECT row_number() OVER () AS _rid, * FROM {_DEDUPED_READINGS})", "_rid")
+
+# track_reading_profile: per track, readings, cells, mean speed, peak |latacc|.
+TRACK_READING_PROFILE_SQL = f"""
+SELECT trackname, count(*)::BIGINT AS readings, count(DISTINCT geocode)::BIGINT AS cells,
+       avg({_finite('kmh')}) AS mean_kmh, max(abs({_finite('latacc')})) AS max_abs_latacc
+FROM ({_PLACED_LINES}) WHERE trackname IS NOT NULL GROUP BY trackname
+"""
+
+# track_km_speed_profile: per track and whole km of the matched point.
+TRACK_KM_SPEED_PROFILE_SQL = f"""
+SELECT trackname, floor({_finite('trackkm')})::BIGINT AS km, count(*)::BIGINT AS readings,
+       avg({_finite('kmh')}) AS mean_kmh, max({_finite('kmh')}) AS max_kmh
+FROM ({_PLACED_LINES}) WHERE trackname IS NOT NULL GROUP BY 1, 2
+"""
+
+# unmatched_cell_hotspots: the 100 cells with most located but unmatched readings.
+UNMATCHED_CELL_HOTSPOTS_SQL = f"""
+SELECT row_number() OVER (ORDER BY readings DESC, geocode)::INTEGER AS place, geocode, readings FROM (
+  SELECT geocode, count(*)::BIGINT AS readings FROM ({_PLACED_LINES})
+  WHERE geocode IS NOT NULL AND trackname IS NULL GROUP BY geocode
+) ORDER BY readings DESC, geocode LIMIT 100
+"""
+
+# track_coverage: per lookup track, the share of points chosen at least once.
+TRACK_COVERAGE_SQL = f"""
+WITH hit AS (SELECT DISTINCT point_number FROM ({_PLACED_READINGS}) WHERE point_number IS NOT NULL),
+pts AS (SELECT number, track_name FROM track_points WHERE {_lat('lat')} IS NOT NULL AND {_lon('lon')} IS NOT NULL)
+SELECT track_name, count(*)::BIGINT AS points, count(hit.point_number)::BIGINT AS hit,
+       count(hit.point_number) / count(*) AS coverage
+FROM pts LEFT JOIN hit ON pts.number = hit.point_number GROUP BY track_name
+"""
+
+# lookup_cell_histogram: cells holding exactly k usable points.
+LOOKUP_CELL_HISTOGRAM_SQL = f"""
+SELECT points_in_cell, count(*)::BIGINT AS cells FROM (
+  SELECT geocode, count(*)::INTEGER AS points_in_cell
+  FROM {_POINTS} WHERE geocode IS NOT NULL GROUP BY geocode
+) GROUP BY points_in_cell
+"""
+
+# scan_raw_telemetry: the export rows without line_no.
+SCAN_RAW_TELEMETRY_SQL = f"SELECT * EXCLUDE (line_no) FROM {_READINGS}"
+
+# scan_track_lookup: the lookup in file (number) order.
+SCAN_TRACK_LOOKUP_SQL = """
+SELECT row_number() OVER (ORDER BY number) AS seq, lat, lon, track_km, track_code, track_name,
+       sub_track_code, sub_track_name
+FROM track_points
+"""
+
+# track_name_search: car documents whose trackname is exactly MLDD.
+TRACK_NAME_SEARCH_SQL = f"SELECT 'MLDD' AS value, count(*)::BIGINT AS matches FROM {_READINGS} WHERE track_name = 'MLDD'"

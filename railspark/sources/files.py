@@ -47,7 +47,15 @@ def scan_track_lookup(spark: SparkSession, path: str) -> DataFrame:
     unusable coordinates are kept as text.
     """
     schema = StructType([StructField(c, StringType(), True) for c in LOOKUP_COLUMNS])
-    df = spark.read.schema(schema).option("header", "true").option("quote", "").option("escape", "").csv(path)
+    df = (
+        spark.read.schema(schema)
+        .option("header", "true")
+        .option("quote", "")
+        .option("escape", "")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
     return read_in_file_order(df.select(*LOOKUP_COLUMNS[1:]))
 
 

@@ -50,6 +50,8 @@ def scan_raw_telemetry(spark: SparkSession, folder: str, pattern: str = EXPORT_P
         .option("header", "true")
         .option("quote", "")
         .option("escape", "")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("mode", "PERMISSIVE")
         .option("recursiveFileLookup", "true")
         .csv(folder)
