@@ -18,7 +18,18 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from railspark.functions.documents import parse_documents, serialize_documents
 from railspark.functions.geo import with_geocode
-from railspark.operators import columnar, layout, location, nearest, ordinal, profiles, quality, records, sizing
+from railspark.operators import (
+    columnar,
+    layout,
+    location,
+    nearest,
+    ordinal,
+    profiles,
+    proximity,
+    quality,
+    records,
+    sizing,
+)
 from railspark.session import table, work_path
 from railspark.sinks.collections import append_batches, scan_collection, write_files_by_key
 from railspark.sources.files import read_batch_files, read_in_file_order
@@ -530,3 +541,15 @@ def approx_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cell_histogram_of_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.lookup_cell_histogram(track_points(spark, data_dir))
+
+
+def nearest_point_within_radius(spark: SparkSession, data_dir: str, radius_m: float = 25.0) -> DataFrame:
+    """Each located reading (once per file and line) with its nearest point within ``radius_m``."""
+    rows = quality.dedupe_lines(export_readings(spark, data_dir).select("source_file", "line_no", "latitude", "longitude"))
+    found = proximity.nearest_within(rows, track_points(spark, data_dir), radius_m)
+    return found.select("source_file", "line_no", "number", "distance_m")
+
+
+def survey_sections(spark: SparkSession, data_dir: str, link_m: float = 20.0) -> DataFrame:
+    """Every usable surveyed point with the smallest number of its connected section."""
+    return proximity.track_sections(track_points(spark, data_dir), link_m)

@@ -455,3 +455,24 @@ FROM track_points
 
 # track_name_search: car documents whose trackname is exactly MLDD.
 TRACK_NAME_SEARCH_SQL = f"SELECT 'MLDD' AS value, count(*)::BIGINT AS matches FROM {_READINGS} WHERE track_name = 'MLDD'"
+
+# true_nearest_track: nearest usable point within 25 m of each located reading, any cell.
+TRUE_NEAREST_TRACK_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT source_file, line_no, rlat, rlon FROM (
+    SELECT source_file, line_no, {_lat('latitude')} AS rlat, {_lon('longitude')} AS rlon FROM {_READINGS}
+  ) WHERE rlat IS NOT NULL AND rlon IS NOT NULL
+),
+p AS (SELECT number, {_lat('lat')} AS plat, {_lon('lon')} AS plon FROM track_points),
+c AS (
+  SELECT r.source_file, r.line_no, p.number, {_haversine("r.rlat", "r.rlon", "p.plat", "p.plon")} * 1000 AS d
+  FROM r JOIN p ON p.plat BETWEEN r.rlat - 0.001 AND r.rlat + 0.001
+),
+b AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY source_file, line_no ORDER BY d, number) AS rk FROM c WHERE d <= 25
+  ) WHERE rk = 1
+)
+SELECT r.source_file, r.line_no, b.number, b.d AS distance_m
+FROM r LEFT JOIN b ON r.source_file = b.source_file AND r.line_no = b.line_no
+"""
