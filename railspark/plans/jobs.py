@@ -436,7 +436,7 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = placed.agg(
         F.count(F.lit(1)).alias("readings"),
         F.count("geocode").alias("geocoded"),
-        F.count("_best").alias("matched"),
+        F.count("_best.track_name").alias("matched"),
     )
     return totals.select(
         F.expr(
