@@ -6,8 +6,8 @@ radius box touches (a handful), so a reading only has to look in its own
 cell to see every point that could be within the radius.  The box width in
 longitude is derived from the haversine formula, so the search is exact:
 nothing within the radius is missed, whatever cell edge it lies across.
-Points whose box spans all longitudes (near a pole) are kept in one list
-per latitude row that every reading of the row also checks.
+Points whose box spans very many longitude columns (near a pole) are kept
+in one list per latitude row that every reading of the row also checks.
 
 Track sections are connected components of the "within link distance"
 relation, found with the large-star / small-star algorithm of Kiveris et
@@ -27,6 +27,10 @@ from railspark.session import materialize
 
 WIDE = -1
 
+# A point whose radius box spans more grid columns than this (close to a
+# pole) goes to its rows' shared list instead of being copied column by column.
+WIDE_AFTER_CELLS = 64
+
 
 def _grid(radius_m: float) -> tuple[float, int]:
     """Cell size in degrees (the radius as a latitude angle) and the cells around a parallel."""
@@ -68,7 +72,7 @@ def replicated_points(parsed: DataFrame, radius_m: float) -> DataFrame:
         half_lon.alias("_half_lon"),
     ).select(
         "*",
-        (F.col("_half_lon").isNull() | (F.col("_half_lon") * 2 >= F.lit(180.0))).alias("_wide"),
+        (F.col("_half_lon").isNull() | (F.col("_half_lon") * 2 > F.lit(WIDE_AFTER_CELLS * size))).alias("_wide"),
     )
     rows = F.sequence(_row_of(F.col("plat") - F.lit(half_lat), size), _row_of(F.col("plat") + F.lit(half_lat), size))
     cols = F.when(
