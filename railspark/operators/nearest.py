@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railspark.functions.geo import geocode_of_cell, haversine_km, usable_latitude, usable_longitude, with_cell
+from railspark.functions.geo import EARTH_RADIUS_KM, geocode_of_cell, usable_latitude, usable_longitude, with_cell
 
 # Largest lookup, in serialized bytes, that is sent whole to every executor.
 BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
@@ -62,27 +62,67 @@ def geocell_index(points: DataFrame, precision: int = 8) -> DataFrame:
 
 
 def candidate_index(points: DataFrame, precision: int = 8) -> DataFrame:
-    """The cell index with parsed coordinates, ready for distance tests.
+    """The cell index with coordinates prepared for distance tests.
 
     One row per cell: the slice numbers ``_gh_x``, ``_gh_y`` and
-    ``candidates``, an array of ``(number, plat, plon, track_km, track_name)``
-    in survey order.
+    ``candidates``, an array of ``(number, prad, lrad, pcos, track_km,
+    track_name)`` in survey order, where ``prad``/``lrad`` are latitude and
+    longitude in radians and ``pcos`` the cosine of the latitude, so each
+    reading only evaluates two sines per candidate.
     """
     cells = usable_points(points.select(*POINT_FIELDS), precision)
-    return cells.groupBy(*CELL_KEYS).agg(
-        F.sort_array(F.collect_list(F.struct("number", "plat", "plon", "track_km", "track_name"))).alias(
-            "candidates"
-        )
+    prepared = cells.select(
+        *CELL_KEYS,
+        F.struct(
+            F.col("number"),
+            F.radians("plat").alias("prad"),
+            F.radians("plon").alias("lrad"),
+            F.cos(F.radians("plat")).alias("pcos"),
+            F.col("track_km"),
+            F.col("track_name"),
+        ).alias("_point"),
     )
+    return prepared.groupBy(*CELL_KEYS).agg(F.sort_array(F.collect_list("_point")).alias("candidates"))
+
+
+def lookup_bytes_bound(points: DataFrame) -> int:
+    """An upper bound of the cell index's size, from one scan of the lookup.
+
+    Each candidate holds its text fields plus four 8-byte numbers; 64 bytes
+    per point cover those numbers and the row and array overheads.
+    """
+    text = F.coalesce(F.octet_length("track_km"), F.lit(0)) + F.coalesce(F.octet_length("track_name"), F.lit(0))
+    value = points.select(F.sum(text + F.lit(64)).alias("b")).first()["b"]
+    return int(value or 0)
+
+
+def lookup_index(points: DataFrame, precision: int = 8, broadcast: bool | None = None) -> DataFrame:
+    """The cell index, marked for broadcast when the lookup's size bound allows.
+
+    ``broadcast=None`` decides from :func:`lookup_bytes_bound`; beyond the
+    limit the placement falls back to a shuffle join on the cell.
+    """
+    index = candidate_index(points, precision)
+    if broadcast is None:
+        broadcast = lookup_bytes_bound(points) <= BROADCAST_LIMIT_BYTES
+    return F.broadcast(index) if broadcast else index
 
 
-def _best_candidate(lat: Column, lon: Column) -> Column:
-    """Nearest candidate as (d, number, track_km, track_name); ties to the smaller number."""
+def _best_candidate(rad_lat: Column, rad_lon: Column, cos_lat: Column) -> Column:
+    """Nearest candidate as (a, number, track_km, track_name); ties to the smaller number.
+
+    ``a`` is the haversine term ``sin^2(dlat/2) + cos(lat1) cos(lat2)
+    sin^2(dlon/2)``; the distance grows with it, so ranking by ``a`` ranks
+    by distance and the arc is only computed for the winner.
+    """
     return F.array_min(
         F.transform(
             F.col("candidates"),
             lambda p: F.struct(
-                haversine_km(lat, lon, p["plat"], p["plon"]).alias("d"),
+                (
+                    F.pow(F.sin((p["prad"] - rad_lat) / 2), 2)
+                    + cos_lat * p["pcos"] * F.pow(F.sin((p["lrad"] - rad_lon) / 2), 2)
+                ).alias("a"),
                 p["number"].alias("number"),
                 p["track_km"].alias("track_km"),
                 p["track_name"].alias("track_name"),
@@ -91,6 +131,10 @@ def _best_candidate(lat: Column, lon: Column) -> Column:
     )
 
 
+def _arc_km(a: Column) -> Column:
+    return F.lit(EARTH_RADIUS_KM * 2) * F.atan2(F.sqrt(a), F.sqrt(F.lit(1.0) - a))
+
+
 def place_readings(
     readings: DataFrame,
     index: DataFrame,
@@ -103,24 +147,40 @@ def place_readings(
 ) -> DataFrame:
     """Add ``geocode`` and ``_best``, the nearest candidate of the reading's cell.
 
-    ``index`` comes from :func:`candidate_index`.  ``_best`` is a struct
-    ``(d, number, track_km, track_name)``, NULL when no candidate is closer
-    than ``max_km``.  ``broadcast=None`` measures the index and broadcasts it
-    when small enough.  ``keep_cell`` also keeps the integer cell numbers
+    ``index`` comes from :func:`lookup_index` (or :func:`candidate_index`).
+    ``_best`` is a struct ``(d, number, track_km, track_name)``, NULL when no
+    candidate is closer than ``max_km``.  ``broadcast=None`` uses the index
+    as given; True or False forces the join strategy.  ``keep_cell`` also keeps the integer cell numbers
     ``_gh_x``, ``_gh_y``, which are cheaper to filter and group on than text.
     """
-    if broadcast is None:
-        side = broadcast_if_small(index)
-    else:
-        side = F.broadcast(index) if broadcast else index
+    side = F.broadcast(index) if broadcast else index
     clashing = [c for c in ("geocode", "_best", "_lat", "_lon", *CELL_KEYS) if c in readings.columns]
     base = readings.drop(*clashing)
     located = base.select("*", usable_latitude(lat_col).alias("_lat"), usable_longitude(lon_col).alias("_lon"))
     located = with_cell(located, "_lat", "_lon", precision)
+    located = located.select(
+        "*",
+        F.radians("_lat").alias("_rrad"),
+        F.radians("_lon").alias("_lrad"),
+        F.cos(F.radians("_lat")).alias("_rcos"),
+    )
     joined = located.join(side, CELL_KEYS, "left")
-    best = _best_candidate(F.col("_lat"), F.col("_lon"))
-    placed = joined.select(*base.columns, *CELL_KEYS, best.alias("_best"))
-    return placed.select(
+    best = _best_candidate(F.col("_rrad"), F.col("_lrad"), F.col("_rcos"))
+    placed = joined.select(*base.columns, *CELL_KEYS, best.alias("_pick"))
+    with_distance = placed.select(
+        *base.columns,
+        *CELL_KEYS,
+        F.when(
+            F.col("_pick").isNotNull(),
+            F.struct(
+                _arc_km(F.col("_pick.a")).alias("d"),
+                F.col("_pick.number").alias("number"),
+                F.col("_pick.track_km").alias("track_km"),
+                F.col("_pick.track_name").alias("track_name"),
+            ),
+        ).alias("_best"),
+    )
+    return with_distance.select(
         *base.columns,
         *(CELL_KEYS if keep_cell else []),
         geocode_of_cell(precision).alias("geocode"),
@@ -145,9 +205,9 @@ def join_nearest_track(
     reading gets NULL, or the text given as ``unmatched`` (such as "NULL").
     Input columns named like the added ones are replaced.
     """
-    index = candidate_index(points, precision)
+    index = lookup_index(points, precision, broadcast)
     base = readings.drop(*[c for c in ("trackkm", "trackname") if c in readings.columns])
-    placed = place_readings(base, index, lat_col, lon_col, precision, max_km, broadcast)
+    placed = place_readings(base, index, lat_col, lon_col, precision, max_km)
     fill = F.lit(unmatched).cast("string")
     found = F.col("_best").isNotNull()
     return placed.select(

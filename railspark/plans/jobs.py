@@ -432,7 +432,7 @@ def distinct_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings, environment records, geocoded and matched readings, from one pass."""
     rows = export_readings(spark, data_dir).select("latitude", "longitude")
-    placed = nearest.place_readings(rows, nearest.candidate_index(track_points(spark, data_dir)))
+    placed = nearest.place_readings(rows, nearest.lookup_index(track_points(spark, data_dir)))
     totals = placed.agg(
         F.count(F.lit(1)).alias("readings"),
         F.count("geocode").alias("geocoded"),
