@@ -206,3 +206,21 @@ def test_lookup_csv_keeps_file_order(spark):
     got = scan_track_lookup(spark, path).orderBy("seq").collect()
     assert [r.track_km for r in got] == [f"{i}.000" for i in range(500)]
     assert got[0].sub_track_code is None
+
+
+def test_json_to_parquet_never_overwrites(spark):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from railspark.sinks.collections import json_to_parquet
+
+    folder = tempfile.mkdtemp(prefix="json-")
+    src, dst = os.path.join(folder, "docs"), os.path.join(folder, "parquet")
+    os.makedirs(src)
+    with open(os.path.join(src, "part.json"), "w") as fh:
+        fh.write('{"kmh":"1","cfa":{"min":"2","max":"3"}}\n{"kmh":"4"}\n')
+    first = json_to_parquet(spark, src, dst).collect()
+    assert len(first) == 2
+    with pytest.raises(AnalysisException):
+        json_to_parquet(spark, src, dst)
+    assert len(spark.read.parquet(dst).collect()) == 2
