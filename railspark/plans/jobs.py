@@ -20,6 +20,7 @@ from railspark.functions.documents import parse_documents, serialize_documents
 from railspark.functions.geo import with_geocode
 from railspark.operators import (
     columnar,
+    feed,
     layout,
     location,
     nearest,
@@ -553,3 +554,16 @@ def nearest_point_within_radius(spark: SparkSession, data_dir: str, radius_m: fl
 def survey_sections(spark: SparkSession, data_dir: str, link_m: float = 20.0) -> DataFrame:
     """Every usable surveyed point with the smallest number of its connected section."""
     return proximity.track_sections(track_points(spark, data_dir), link_m)
+
+
+def km_drift_by_track(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per placed track and km: how far cars' own track km is from the survey's."""
+    rows = export_readings(spark, data_dir).select(
+        "source_file", "line_no", "latitude", "longitude", "track_km", "track_name"
+    )
+    return profiles.track_km_drift(profiles.placed_lines(rows, track_points(spark, data_dir)))
+
+
+def resent_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed files that repeat an earlier file's content, with the delay between them."""
+    return feed.resent_files(table(spark, data_dir, "feed_lines"))

@@ -476,3 +476,30 @@ b AS (
 SELECT r.source_file, r.line_no, b.number, b.d AS distance_m
 FROM r LEFT JOIN b ON r.source_file = b.source_file AND r.line_no = b.line_no
 """
+
+# track_km_drift: car km minus placed point km, where the recorded and placed tracks agree.
+TRACK_KM_DRIFT_SQL = f"""
+SELECT trackname, km, count(*)::BIGINT AS readings, avg(drift) AS mean_drift_km, max(abs(drift)) AS max_abs_drift_km
+FROM (
+  SELECT trackname, floor({_finite('trackkm')})::BIGINT AS km, {_finite('track_km')} - {_finite('trackkm')} AS drift
+  FROM ({_PLACED_LINES}) WHERE trackname IS NOT NULL AND track_name = trackname
+) WHERE drift IS NOT NULL
+GROUP BY trackname, km
+"""
+
+# resent_feed_files: files whose ordered lines equal those of an earlier file.
+RESENT_FEED_FILES_SQL = """
+WITH f AS (
+  SELECT file_name, count(*)::BIGINT AS lines, min(arrived_at) AS arrived_at,
+         string_agg(line_no::VARCHAR || chr(1) || line, chr(2) ORDER BY line_no) AS content
+  FROM feed_lines GROUP BY file_name
+),
+firsts AS (
+  SELECT content, arg_min(file_name, (arrived_at, file_name)) AS first_file,
+         min(arrived_at) AS first_at
+  FROM f GROUP BY content
+)
+SELECT f.file_name, firsts.first_file, f.lines,
+       (epoch_us(f.arrived_at) - epoch_us(firsts.first_at)) / 3.6e9 AS delay_hours
+FROM f JOIN firsts USING (content) WHERE f.file_name <> firsts.first_file
+"""

@@ -61,6 +61,8 @@ PAIRS = [
     (jobs.coverage_by_track, r.TRACK_COVERAGE_SQL),
     (jobs.cell_histogram_of_lookup, r.LOOKUP_CELL_HISTOGRAM_SQL),
     (jobs.nearest_point_within_radius, r.TRUE_NEAREST_TRACK_SQL),
+    (jobs.km_drift_by_track, r.TRACK_KM_DRIFT_SQL),
+    (jobs.resent_feed_files, r.RESENT_FEED_FILES_SQL),
 ]
 
 
