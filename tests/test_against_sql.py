@@ -72,3 +72,19 @@ def test_job_equals_sql(spark, job, sql, scale):
     data_dir = f"{os.environ['TEST_DATA_DIR']}/{scale}"
     ok, report = compare(job(spark, data_dir), data_dir, sql)
     assert ok, report
+
+
+@pytest.mark.parametrize("job", [p[0] for p in PAIRS], ids=[p[0].__name__ for p in PAIRS])
+def test_plan_has_no_python_evaluation(spark, job):
+    data_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    plan = job(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "EvalPython" not in plan and "PythonUDF" not in plan and "FlatMapGroupsInPandas" not in plan
+
+
+def test_flagship_reads_only_needed_columns(spark):
+    data_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    plan = jobs.nearest_track_of_readings(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<source_file:string,line_no:bigint,latitude:string,longitude:string>" in plan
+    assert "BroadcastHashJoin" in plan
+    # The readings side is never exchanged: the only exchanges build the lookup index.
+    assert plan.count("Exchange hashpartitioning") <= 1
