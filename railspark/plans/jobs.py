@@ -14,7 +14,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from railspark.functions.documents import parse_documents, serialize_documents
 from railspark.functions.geo import with_geocode
@@ -35,6 +35,7 @@ from railspark.session import table, work_path
 from railspark.sinks.collections import append_batches, scan_collection, write_files_by_key
 from railspark.sources.files import read_batch_files, read_in_file_order
 from railspark.sources.raw import readings
+from railspark.sources.tables import describe_columns, scan_parquet
 
 log = logging.getLogger(__name__)
 
@@ -182,13 +183,8 @@ def parsed_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parquet_columns(spark: SparkSession, data_dir: str, view: str = "telemetry_raw") -> DataFrame:
     """Register the raw table as a SQL view and list its columns (ordinal, name, type)."""
-    df = raw_rows(spark, data_dir)
-    df.createOrReplaceTempView(view)
-    rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)]
-    schema = StructType(
-        [StructField("ordinal", IntegerType()), StructField("name", StringType()), StructField("data_type", StringType())]
-    )
-    return spark.createDataFrame(rows, schema)
+    df = scan_parquet(spark, f"{data_dir.rstrip('/')}/telemetry_raw.parquet", view)
+    return describe_columns(df)
 
 
 # ------------------------------------------------- conversions and loads
@@ -567,3 +563,9 @@ def km_drift_by_track(spark: SparkSession, data_dir: str) -> DataFrame:
 def resent_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed files that repeat an earlier file's content, with the delay between them."""
     return feed.resent_files(table(spark, data_dir, "feed_lines"))
+
+
+def depot_dwell_by_run(spark: SparkSession, data_dir: str, depot: str = "DPOT") -> DataFrame:
+    """Per logger run: readings placed on the depot track and the time spent there."""
+    rows = export_readings(spark, data_dir).select("source_file", "line_no", "latitude", "longitude", "somat_time")
+    return profiles.depot_dwell(profiles.placed_lines(rows, track_points(spark, data_dir)), depot)

@@ -503,3 +503,16 @@ SELECT f.file_name, firsts.first_file, f.lines,
        (epoch_us(f.arrived_at) - epoch_us(firsts.first_at)) / 3.6e9 AS delay_hours
 FROM f JOIN firsts USING (content) WHERE f.file_name <> firsts.first_file
 """
+
+# depot_dwell: per export file, readings placed on the depot track and the seconds between
+# consecutive lines that are both there.
+DEPOT_DWELL_SQL = f"""
+WITH p AS (
+  SELECT source_file, line_no, {_finite('somat_time')} AS t
+  FROM ({_PLACED_LINES}) WHERE trackname = 'DPOT'
+)
+SELECT a.source_file, split_part(a.source_file, '_', 2) AS car, count(*)::BIGINT AS depot_readings,
+       coalesce(sum(b.t - a.t), 0.0) AS dwell_seconds
+FROM p a LEFT JOIN p b ON a.source_file = b.source_file AND b.line_no = a.line_no + 1
+GROUP BY a.source_file
+"""

@@ -63,6 +63,7 @@ PAIRS = [
     (jobs.nearest_point_within_radius, r.TRUE_NEAREST_TRACK_SQL),
     (jobs.km_drift_by_track, r.TRACK_KM_DRIFT_SQL),
     (jobs.resent_feed_files, r.RESENT_FEED_FILES_SQL),
+    (jobs.depot_dwell_by_run, r.DEPOT_DWELL_SQL),
 ]
 
 
