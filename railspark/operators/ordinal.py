@@ -7,8 +7,8 @@ partitioned on the full ordering key (a hot file is split across many
 ranges by its line numbers), sorted within each range, and given a position
 inside their range.  A tiny table of per-range counts, one row per
 partition, is prefix-summed and broadcast back as offsets.  The tagged rows
-are checkpointed once so the counting pass and the numbering pass see the
-same rows in the same places.
+are written once as a Parquet table in the shared work folder, so the
+counting pass and the numbering pass see the same rows with the same ids.
 """
 
 from __future__ import annotations

@@ -11,7 +11,7 @@ in one list per latitude row that every reading of the row also checks.
 
 Track sections are connected components of the "within link distance"
 relation, found with the large-star / small-star algorithm of Kiveris et
-al. (2014) on an edge table, checkpointed every round.
+al. (2014) on an edge table written to the shared work folder every round.
 """
 
 from __future__ import annotations
@@ -204,7 +204,7 @@ def connected_roots(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """For every node in ``edges`` (``hi > lo``) that is not a root: ``(node, root)``.
 
     The root is the smallest node of the component.  Each round is a large
-    star then a small star step, checkpointed to keep the plan short.
+    star then a small star step, written out to keep the plan short.
     """
     current = materialize(edges.select("hi", "lo").distinct())
     for _ in range(max_rounds):

@@ -54,15 +54,18 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to reliable storage and cut its lineage.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table under the shared folder and read it back.
 
-    Used where a later step must see exactly the same rows and row order as
-    an earlier one (ids from ``monotonically_increasing_id``) and where a
-    lost executor must not force a recomputation that could differ.
+    This cuts the lineage: later steps read exactly these rows, with the ids
+    they were given (for example by ``monotonically_increasing_id``), even if
+    executors are lost and work is redone.  Parquet keeps the table columnar
+    and compressed, so later steps read only the columns they use.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
