@@ -166,7 +166,10 @@ def place_readings(
     )
     joined = located.join(side, CELL_KEYS, "left")
     best = _best_candidate(F.col("_rrad"), F.col("_lrad"), F.col("_rcos"))
-    placed = joined.select(*base.columns, *CELL_KEYS, best.alias("_pick"))
+    # The pick comes out of a one-element generator: later filters on the
+    # placement (matched readings only, say) then test its result instead of
+    # being pushed below it and repeating the candidate scan for every test.
+    placed = joined.select(*base.columns, *CELL_KEYS, F.inline(F.array(F.struct(best.alias("_pick")))))
     with_distance = placed.select(
         *base.columns,
         *CELL_KEYS,

@@ -10,12 +10,17 @@ from railspark.functions.geo import finite_number, usable_latitude, usable_longi
 ROW_KEY = ["source_file", "line_no"]
 
 
-def dedupe_lines(raw: DataFrame, key: list[str] | None = None) -> DataFrame:
-    """One row per (file, line): repeated lines are identical, so any copy is kept.
-
-    The shuffle is on the full key, so one large file is spread over many
-    tasks, and copies are dropped map-side before it.
+def dedupe_lines(raw: DataFrame, key: list[str] | None = None, identical_copies: bool = True) -> DataFrame:
+    """One row per (file, line), keeping one copy of a repeated line.
+
+    Repeated lines of a raw table are identical rows, so by default the
+    whole row is deduplicated: a hash aggregation on all columns, which drops
+    copies map-side and spreads one large file over many tasks.  With
+    ``identical_copies=False`` any one row per key is kept instead (a
+    sort-based aggregation, slower).
     """
+    if identical_copies:
+        return raw.distinct()
     return raw.dropDuplicates(key or ROW_KEY)
 
 
