@@ -93,20 +93,49 @@ def replicated_points(parsed: DataFrame, radius_m: float) -> DataFrame:
 
 
 def grid_index(parsed: DataFrame, radius_m: float) -> DataFrame:
-    """Grid cells with the ascending list of candidate points ``(id, plat, plon)``."""
+    """Grid cells with the ascending list of candidate points.
+
+    Each candidate is ``(id, plat, plon, prad, lrad, pcos)``: degrees, then
+    radians and the cosine of the latitude, so a distance test costs two
+    sines per candidate.
+    """
     copies = replicated_points(parsed, radius_m)
-    return copies.groupBy("_row", "_col").agg(
-        F.sort_array(F.collect_list(F.struct("id", "plat", "plon"))).alias("_cands")
+    point = F.struct(
+        "id",
+        "plat",
+        "plon",
+        F.radians("plat").alias("prad"),
+        F.radians("plon").alias("lrad"),
+        F.cos(F.radians("plat")).alias("pcos"),
     )
+    return copies.groupBy("_row", "_col").agg(F.sort_array(F.collect_list(point)).alias("_cands"))
+
+
+def _haversine_term(rad_lat: Column, rad_lon: Column, cos_lat: Column, p: Column) -> Column:
+    return F.pow(F.sin((p["prad"] - rad_lat) / 2), 2) + cos_lat * p["pcos"] * F.pow(F.sin((p["lrad"] - rad_lon) / 2), 2)
+
 
+def _term_limit(radius_m: float) -> float:
+    """The haversine term of a distance of ``radius_m`` (with a hair of slack)."""
+    return math.sin(radius_m / (2 * EARTH_RADIUS_KM * 1000.0)) ** 2 * (1 + 1e-9)
 
-def _within(lat: Column, lon: Column, cands: Column, radius_m: float) -> Column:
-    """Candidates within the radius as (d_m, id), via one transform and filter."""
-    with_d = F.transform(
+
+def _within(rad_lat: Column, rad_lon: Column, cos_lat: Column, cands: Column, radius_m: float) -> Column:
+    """Candidates whose haversine term is within the radius, as (a, id, plat, plon)."""
+    with_a = F.transform(
         F.coalesce(cands, F.array()),
-        lambda p: F.struct((haversine_km(lat, lon, p["plat"], p["plon"]) * F.lit(1000.0)).alias("d"), p["id"].alias("id")),
+        lambda p: F.struct(
+            _haversine_term(rad_lat, rad_lon, cos_lat, p).alias("a"),
+            p["id"].alias("id"),
+            p["plat"].alias("plat"),
+            p["plon"].alias("plon"),
+        ),
     )
-    return F.filter(with_d, lambda p: p["d"] <= F.lit(radius_m))
+    return F.filter(with_a, lambda p: p["a"] <= F.lit(_term_limit(radius_m)))
+
+
+def _metres(a: Column) -> Column:
+    return F.lit(EARTH_RADIUS_KM * 2000.0) * F.atan2(F.sqrt(a), F.sqrt(F.lit(1.0) - a))
 
 
 def nearest_within(
@@ -133,17 +162,27 @@ def nearest_within(
         "*", usable_latitude(lat_col).alias("_rlat"), usable_longitude(lon_col).alias("_rlon")
     ).where(F.col("_rlat").isNotNull() & F.col("_rlon").isNotNull())
     located = located.select(
-        "*", _row_of(F.col("_rlat"), size).alias("_row"), _col_of(F.col("_rlon"), size, around).alias("_col")
+        "*",
+        _row_of(F.col("_rlat"), size).alias("_row"),
+        _col_of(F.col("_rlon"), size, around).alias("_col"),
+        F.radians("_rlat").alias("_rr"),
+        F.radians("_rlon").alias("_lr"),
+        F.cos(F.radians("_rlat")).alias("_rc"),
     )
     joined = located.join(cells, ["_row", "_col"], "left").join(wide, ["_row"], "left")
+    r, lr, c = F.col("_rr"), F.col("_lr"), F.col("_rc")
     found = F.concat(
-        _within(F.col("_rlat"), F.col("_rlon"), F.col("_cands"), radius_m),
-        _within(F.col("_rlat"), F.col("_rlon"), F.col("_wide_cands"), radius_m),
+        _within(r, lr, c, F.col("_cands"), radius_m), _within(r, lr, c, F.col("_wide_cands"), radius_m)
     )
-    best = F.array_min(found)
-    picked = joined.select(*readings.columns, best.alias("_best"))
+    picked = joined.select(*readings.columns, "_rlat", "_rlon", F.array_min(found).alias("_best"))
+    # The distance is computed for the winner only, from degrees with the
+    # haversine formula, and checked against the radius.
+    dist = haversine_km(F.col("_rlat"), F.col("_rlon"), F.col("_best.plat"), F.col("_best.plon")) * F.lit(1000.0)
+    near = F.col("_best").isNotNull() & (dist <= F.lit(radius_m))
     return picked.select(
-        *readings.columns, F.col("_best.id").alias(id_col), F.col("_best.d").alias("distance_m")
+        *readings.columns,
+        F.when(near, F.col("_best.id")).alias(id_col),
+        F.when(near, dist).alias("distance_m"),
     )
 
 
@@ -161,15 +200,22 @@ def link_edges(points: DataFrame, link_m: float = 20.0, id_col: str = "number")
     )
     size, around = _grid(link_m)
     cells = broadcast_if_small(grid_index(places.select(F.col("rep").alias("id"), "plat", "plon"), link_m))
-    probes = places.select("rep", "plat", "plon", _row_of(F.col("plat"), size).alias("_row"))
-    probes = probes.select("*", _col_of(F.col("plon"), size, around).alias("_col"))
+    probes = places.select(
+        "rep",
+        _row_of(F.col("plat"), size).alias("_row"),
+        _col_of(F.col("plon"), size, around).alias("_col"),
+        F.radians("plat").alias("_rr"),
+        F.radians("plon").alias("_lr"),
+        F.cos(F.radians("plat")).alias("_rc"),
+    )
     wide = cells.where(F.col("_col") == WIDE).select("_row", F.col("_cands").alias("_wide_cands"))
     joined = probes.join(cells.where(F.col("_col") != WIDE), ["_row", "_col"], "left").join(wide, ["_row"], "left")
+    r, lr, c = F.col("_rr"), F.col("_lr"), F.col("_rc")
     near = F.concat(
-        _within(F.col("plat"), F.col("plon"), F.col("_cands"), link_m),
-        _within(F.col("plat"), F.col("plon"), F.col("_wide_cands"), link_m),
+        _within(r, lr, c, F.col("_cands"), link_m), _within(r, lr, c, F.col("_wide_cands"), link_m)
     )
-    smaller = F.filter(near, lambda p: p["id"] < F.col("rep"))
+    # Keep pairs whose exact arc is within the link distance.
+    smaller = F.filter(near, lambda p: (p["id"] < F.col("rep")) & (_metres(p["a"]) <= F.lit(link_m)))
     pairs = joined.select(F.col("rep").alias("hi"), F.explode(smaller).alias("_p")).select(
         "hi", F.col("_p.id").alias("lo")
     )
