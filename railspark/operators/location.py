@@ -73,15 +73,15 @@ def preview(df: DataFrame, n: int = 20, order_by: Sequence[str] | None = None) -
 def geocode_merge_join(
     cars: DataFrame,
     tracks: DataFrame,
-    partitions: int = 3,
+    partitions: int | None = None,
     key: str = "geocode",
     broadcast: bool | None = None,
 ) -> DataFrame:
     """Merge car documents with track-point documents of the same geohash cell.
 
-    The cars are spread round-robin over ``partitions`` partitions and the
-    track documents are sent whole to every partition (after a size check),
-    so the cars never move again.  One row per (car, track point) pair with
+    The cars are spread round-robin over ``partitions`` partitions (by
+    default the cluster's parallelism) and the track documents are sent whole
+    to every partition (after a size check), so the cars never move again.  One row per (car, track point) pair with
     equal non-NULL cells: the car's columns, ``tracks`` (the track document
     as one struct) and ``partitionID``, the 1-based partition that made it.
     """
@@ -90,6 +90,6 @@ def geocode_merge_join(
         side = broadcast_if_small(side)
     elif broadcast:
         side = F.broadcast(side)
-    spread = cars.repartition(partitions)
+    spread = cars.repartition(partitions or cars.sparkSession.sparkContext.defaultParallelism)
     joined = spread.join(side, spread[key] == side["_tkey"], "inner")
     return joined.select(*cars.columns, "tracks", (F.spark_partition_id() + 1).alias("partitionID"))

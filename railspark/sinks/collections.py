@@ -8,6 +8,7 @@ classpath (passed through untested).  Writes append and never overwrite.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -102,7 +103,7 @@ def write_files_by_key(
     )
     fs, staging_path = _hadoop_fs(df.sparkSession, staging)
     jvm = df.sparkSession.sparkContext._jvm
-    written = []
+    moves = []
     for status in fs.listStatus(staging_path):
         name = status.getPath().getName()
         if not status.isDirectory() or "=" not in name:
@@ -111,10 +112,17 @@ def write_files_by_key(
         parts = [s.getPath() for s in fs.listStatus(status.getPath()) if s.getPath().getName().startswith("part-")]
         if len(parts) != 1:
             raise RuntimeError(f"expected one file for {key}={value}, found {len(parts)}")
-        target = jvm.org.apache.hadoop.fs.Path(f"{out_dir.rstrip('/')}/{file_name(value)}")
-        if not fs.rename(parts[0], target):
-            raise RuntimeError(f"could not move {parts[0]} to {target}")
-        written.append(target.toString())
+        moves.append((parts[0], jvm.org.apache.hadoop.fs.Path(f"{out_dir.rstrip('/')}/{file_name(value)}")))
+
+    def move(pair):
+        source, target = pair
+        if not fs.rename(source, target):
+            raise RuntimeError(f"could not move {source} to {target}")
+        return target.toString()
+
+    # Renames are metadata calls to the file system; a few run at a time.
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        written = list(pool.map(move, moves))
     # The staging folder was made by this call and now holds only markers.
     fs.delete(staging_path, True)
     return written
