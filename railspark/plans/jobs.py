@@ -221,24 +221,45 @@ def append_car_documents(spark: SparkSession, data_dir: str, times: int = 2, fmt
     return scan_collection(spark, fmt, {"path": path})
 
 
-def sensor_csv_outputs(spark: SparkSession, data_dir: str, seed: int = 0) -> tuple[DataFrame, str, str]:
+def sensor_csv_outputs(spark: SparkSession, data_dir: str, seed: int = 0) -> tuple[str, str]:
     """Write the car CSV (every reading) and environment CSV (every 11th), headerless.
 
-    Both come from one materialized, numbered pass over the input.  Returns
-    the numbered car rows and the two output folders.
+    Both come from one numbered pass over the input, written as a table
+    once.  Files are written in reading order: range partitioned on ``seq``
+    and sorted inside each partition, so part files follow one another.
+    Returns the two output folders.
     """
     cols = [src for _, src in records.CAR_FLAT_FIELDS]
     numbered = numbered_readings(spark, data_dir, *cols)
     cars = records.car_flat(numbered, keep=["seq"])
     env = records.env_flat(ordinal.sample_every_nth(numbered, 11), seed)
     car_dir, env_dir = work_path(spark, "car-csv"), work_path(spark, "env-csv")
-    cars.drop("seq").write.option("header", "false").csv(car_dir)
-    env.drop("seq").write.option("header", "false").csv(env_dir)
-    return cars, car_dir, env_dir
+    for df, path in ((cars, car_dir), (env, env_dir)):
+        ordered = df.repartitionByRange("seq").sortWithinPartitions("seq").drop("seq")
+        ordered.write.options(**CSV_OPTIONS).csv(path)
+    return car_dir, env_dir
+
+
+# Headerless CSV, no quoting, NULL as an empty field, text kept as written.
+CSV_OPTIONS = {
+    "header": "false",
+    "quote": "",
+    "escape": "",
+    "escapeQuotes": "false",
+    "nullValue": "",
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+CAR_FLAT_SCHEMA = StructType([StructField(name, StringType()) for name, _ in records.CAR_FLAT_FIELDS])
 
 
 def raw_to_sensor_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sensor_csv_outputs(spark, data_dir)[0]
+    """The car rows read back from the written CSV, numbered in file order."""
+    car_dir, _ = sensor_csv_outputs(spark, data_dir)
+    back = read_in_file_order(spark.read.schema(CAR_FLAT_SCHEMA).options(**CSV_OPTIONS).csv(car_dir))
+    return back.select("seq", *CAR_FLAT_SCHEMA.fieldNames())
 
 
 def sensor_json_outputs(spark: SparkSession, data_dir: str, seed: int = 0) -> tuple[str, str]:
