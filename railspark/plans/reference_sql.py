@@ -516,3 +516,16 @@ SELECT a.source_file, split_part(a.source_file, '_', 2) AS car, count(*)::BIGINT
 FROM p a LEFT JOIN p b ON a.source_file = b.source_file AND b.line_no = a.line_no + 1
 GROUP BY a.source_file
 """
+
+_TRACK_DOCS = with_geocode("track_points", _lat("lat"), _lon("lon"))
+
+# geocode_merge_join without its partition number: every (car, track point) pair of one cell.
+GEOCODE_MERGE_PAIRS_SQL = f"""
+SELECT c.seq AS car_seq, t.number AS track_number, c.somattime, c.kmh, c.carorient, c.cfa, c.acc, c.trackname,
+       c.direction, c.trackkm, c.gps, c.geocode,
+       struct_pack(number := t.number, lat := t.lat, lon := t.lon, track_km := t.track_km,
+                   track_code := t.track_code, track_name := t.track_name,
+                   sub_track_code := t.sub_track_code, sub_track_name := t.sub_track_name,
+                   geocode := t.geocode) AS tracks
+FROM ({_BULK}) c JOIN {_TRACK_DOCS} t ON c.geocode = t.geocode
+"""

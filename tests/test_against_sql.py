@@ -89,3 +89,36 @@ def test_flagship_reads_only_needed_columns(spark):
     assert "BroadcastHashJoin" in plan
     # The readings side is never exchanged: the only exchanges build the lookup index.
     assert plan.count("Exchange hashpartitioning") <= 1
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_geocode_merge_pairs_and_partition_numbers(spark, scale):
+    data_dir = f"{os.environ['TEST_DATA_DIR']}/{scale}"
+    merged = jobs.geocode_merge(spark, data_dir, partitions=3)
+    ids = [r.partitionID for r in merged.select("partitionID").distinct().collect()]
+    assert ids and all(1 <= i <= 3 for i in ids)
+    ok, report = compare(merged.drop("partitionID"), data_dir, r.GEOCODE_MERGE_PAIRS_SQL)
+    assert ok, report
+
+
+def test_round_robin_layout_of_readings(spark):
+    from pyspark.sql import functions as F
+
+    data_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    placed = jobs.readings_round_robin(spark, data_dir, n=8)
+    raw = jobs.raw_rows(spark, data_dir).select("source_file", "line_no")
+    assert placed.drop("partition_no").exceptAll(raw).count() == 0
+    assert raw.exceptAll(placed.drop("partition_no")).count() == 0
+    counts = [r["count"] for r in placed.groupBy("partition_no").count().collect()]
+    share = raw.count() / 8
+    assert len(counts) == 8 and all(abs(c - share) <= max(0.01 * share, 1000) for c in counts)
+    assert placed.agg(F.min("partition_no"), F.max("partition_no")).first() == (0, 7)
+
+
+def test_parquet_columns_listing(spark):
+    data_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    listing = jobs.parquet_columns(spark, data_dir, "raw_view").orderBy("ordinal").collect()
+    assert listing[0].name == "source_file" and listing[0].data_type == "string"
+    assert listing[1].name == "line_no" and listing[1].data_type == "bigint"
+    assert [r.ordinal for r in listing] == list(range(1, 27))
+    assert spark.sql("SELECT count(*) AS n FROM raw_view").first().n == jobs.raw_rows(spark, data_dir).count()

@@ -87,3 +87,38 @@ def test_sections_match_union_find(spark):
         roots.setdefault(find(n), []).append(n)
     want = {n: min(members) for members in roots.values() for n in members}
     assert got == want
+
+
+def test_sections_of_the_survey_lookup(spark):
+    import os
+
+    from railspark.plans import jobs
+    from railspark.session import table
+
+    data_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    got = {r.number: r.section for r in jobs.survey_sections(spark, data_dir).collect()}
+    pts = []
+    for row in table(spark, data_dir, "track_points").collect():
+        try:
+            la, lo = float(row.lat), float(row.lon)
+        except (TypeError, ValueError):
+            continue
+        if math.isfinite(la) and math.isfinite(lo) and abs(la) <= 90 and abs(lo) <= 180:
+            pts.append((row.number, la, lo))
+    parent = {n: n for n, _, _ in pts}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for a in pts:
+        for b in pts:
+            if a[0] < b[0] and hav_m(a[1:], b[1:]) <= 20.0:
+                ra, rb = find(a[0]), find(b[0])
+                if ra != rb:
+                    parent[max(ra, rb)] = min(ra, rb)
+    groups = {}
+    for n, _, _ in pts:
+        groups.setdefault(find(n), []).append(n)
+    assert got == {n: min(g) for g in groups.values() for n in g}
