@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from railspark.functions.documents import parse_documents, serialize_documents
@@ -37,3 +38,56 @@ def test_serialize_documents(spark):
     fields = ["somattime", "kmh", "carorient", "cfa", "acc", "trackname", "direction", "trackkm", "gps"]
     text = serialize_documents(docs, fields).first().json
     assert text == '{"kmh":"1","cfa":{},"acc":{},"trackname":"Ærø","gps":{"lat":"-22.5","lon":"119.0"}}'
+
+
+def _model(line):
+    """Line-by-line reading with Python's json module, leading zeros removed first."""
+    import json
+    import math
+    import re
+
+    lead = re.compile(r"([:\[,]\s*-?)0+(\d)")
+    number = re.compile(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$")
+    try:
+        doc = json.loads(lead.sub(r"\1\2", line))
+        if not isinstance(doc, dict):
+            raise ValueError(line)
+    except ValueError:
+        return (None,) * 10 + (line,)
+
+    def coord(v):
+        if isinstance(v, bool) or v is None:
+            return None
+        if isinstance(v, str):
+            v = float(v) if number.match(v) else None
+        return float(v) if v is not None and math.isfinite(float(v)) else None
+
+    def whole(v):
+        return v if isinstance(v, int) and not isinstance(v, bool) else None
+
+    def real(v):
+        return float(v) if isinstance(v, (int, float)) and not isinstance(v, bool) else None
+
+    def text(v):
+        return None if v is None else v if isinstance(v, str) else json.dumps(v)
+
+    return (
+        whole(doc.get("iSegment")), real(doc.get("SomatTime")), real(doc.get("kmh")), text(doc.get("CarOrient")),
+        text(doc.get("EorL")), text(doc.get("Direction")), whole(doc.get("LATACC")), real(doc.get("PipeA")),
+        coord(doc.get("latitude")), coord(doc.get("longitude")), None,
+    )
+
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_parse_documents_matches_line_by_line_reading(spark, scale):
+    import os
+
+    from railspark.plans import jobs
+    from railspark.session import table
+
+    data_dir = f"{os.environ['TEST_DATA_DIR']}/{scale}"
+    lines = table(spark, data_dir, "feed_lines").collect()
+    want = {(r.file_name, r.line_no): _model(r.line) for r in lines if r.line != ""}
+    got = {(r.file_name, r.line_no): tuple(r)[2:] for r in jobs.parsed_feed_lines(spark, data_dir).collect()}
+    assert got == want
