@@ -9,7 +9,7 @@ import os
 import pytest
 
 from railspark.plans import jobs
-from railspark.plans import reference_sql as r
+from railspark.plans import sql_statements as r
 from railspark.testing.compare import compare
 
 PAIRS = [
