@@ -32,7 +32,8 @@ from railspark.operators import (
     sizing,
 )
 from railspark.session import table, work_path
-from railspark.sinks.collections import append_batches, scan_collection, write_files_by_key
+from railspark.sinks import conversions
+from railspark.sinks.collections import append_batches, scan_collection
 from railspark.sources.files import read_batch_files, read_in_file_order
 from railspark.sources.raw import readings
 from railspark.sources.tables import describe_columns, scan_parquet
@@ -222,59 +223,28 @@ def append_car_documents(spark: SparkSession, data_dir: str, times: int = 2, fmt
 
 
 def sensor_csv_outputs(spark: SparkSession, data_dir: str, seed: int = 0) -> tuple[str, str]:
-    """Write the car CSV (every reading) and environment CSV (every 11th), headerless.
-
-    Both come from one numbered pass over the input, written as a table
-    once.  Files are written in reading order: range partitioned on ``seq``
-    and sorted inside each partition, so part files follow one another.
-    Returns the two output folders.
-    """
+    """Write the car CSV (every reading) and environment CSV (every 11th); return the folders."""
     cols = [src for _, src in records.CAR_FLAT_FIELDS]
-    numbered = numbered_readings(spark, data_dir, *cols)
-    cars = records.car_flat(numbered, keep=["seq"])
-    env = records.env_flat(ordinal.sample_every_nth(numbered, 11), seed)
     car_dir, env_dir = work_path(spark, "car-csv"), work_path(spark, "env-csv")
-    for df, path in ((cars, car_dir), (env, env_dir)):
-        ordered = df.repartitionByRange("seq").sortWithinPartitions("seq").drop("seq")
-        ordered.write.options(**CSV_OPTIONS).csv(path)
+    conversions.write_sensor_csv(numbered_readings(spark, data_dir, *cols), car_dir, env_dir, seed)
     return car_dir, env_dir
 
 
-# Headerless CSV, no quoting, NULL as an empty field, text kept as written.
-CSV_OPTIONS = {
-    "header": "false",
-    "quote": "",
-    "escape": "",
-    "escapeQuotes": "false",
-    "nullValue": "",
-    "emptyValue": "",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
 CAR_FLAT_SCHEMA = StructType([StructField(name, StringType()) for name, _ in records.CAR_FLAT_FIELDS])
 
 
 def raw_to_sensor_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The car rows read back from the written CSV, numbered in file order."""
     car_dir, _ = sensor_csv_outputs(spark, data_dir)
-    back = read_in_file_order(spark.read.schema(CAR_FLAT_SCHEMA).options(**CSV_OPTIONS).csv(car_dir))
+    back = read_in_file_order(spark.read.schema(CAR_FLAT_SCHEMA).options(**conversions.CSV_OPTIONS).csv(car_dir))
     return back.select("seq", *CAR_FLAT_SCHEMA.fieldNames())
 
 
 def sensor_json_outputs(spark: SparkSession, data_dir: str, seed: int = 0) -> tuple[str, str]:
-    """Write nested car documents (every reading) and environment documents (every 11th) as JSON lines.
-
-    Files are written in reading order: range partitioned on ``seq`` and
-    sorted inside each partition, so part files follow one another.
-    """
+    """Write car documents (every reading) and environment records (every 11th) as JSON lines."""
     cols = [src for _, src in records.CAR_FLAT_FIELDS]
-    numbered = numbered_readings(spark, data_dir, *cols)
-    cars = records.car_nested(numbered, keep=["seq"])
-    env = records.env_flat(ordinal.sample_every_nth(numbered, 11), seed)
     car_dir, env_dir = work_path(spark, "car-json"), work_path(spark, "env-json")
-    cars.repartitionByRange("seq").sortWithinPartitions("seq").drop("seq").write.json(car_dir)
-    env.repartitionByRange("seq").sortWithinPartitions("seq").drop("seq").write.json(env_dir)
+    conversions.write_sensor_json(numbered_readings(spark, data_dir, *cols), car_dir, env_dir, seed)
     return car_dir, env_dir
 
 
@@ -306,10 +276,8 @@ def stream_batch_files(
 ) -> DataFrame:
     """Write numbered JSON-lines files of stream records (``<batch>.json``); read them back."""
     raw_cols = [src for _, src, _ in records.STREAM_FIELDS]
-    numbered = ordinal.assign_batches(numbered_readings(spark, data_dir, *raw_cols), size, keep_partial)
-    stream = records.stream_record(numbered, keep=["seq", "batch"])
     out_dir = work_path(spark, "stream-batches")
-    write_files_by_key(stream, out_dir, "batch", order=["seq"], file_name=lambda b: f"{b}.json")
+    conversions.write_batch_files(numbered_readings(spark, data_dir, *raw_cols), out_dir, size, keep_partial)
     back = read_batch_files(spark, out_dir, size)
     return back.select(
         "batch", "seq", "iSegment", "SomatTime", "kmh", "CarOrient", "EorL", "Direction", "LATACC",
