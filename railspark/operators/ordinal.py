@@ -82,3 +82,19 @@ def assign_batches(
         return batched
     full = (numbered.count() // size) * size
     return batched.where(F.col(seq_col) <= F.lit(full))
+
+
+def place_in_order(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
+    """Rows placed in ascending ``key`` order across partitions and sorted inside each.
+
+    ``key`` is a dense 1-based ordinal (a reading number or a batch number),
+    so even ranges are computed from its maximum, one small aggregate,
+    instead of sampling the data as a range partitioning would.  Equal keys
+    share a partition, and partition i holds smaller keys than i + 1.
+    """
+    spark = df.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    top = int(df.agg(F.max(key).alias("m")).first()["m"] or 1)
+    # Exact integer arithmetic: (key - 1) * parts div top lies in [0, parts).
+    slot = F.expr(f"CAST(((`{key}` - 1) * {parts}) DIV {top} AS INT)")
+    return df.repartitionById(parts, slot).sortWithinPartitions(key)

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from railspark.operators.ordinal import place_in_order
+
 
 def scan_collection(
     spark: SparkSession, fmt: str, options: Mapping[str, str], schema: StructType | None = None
@@ -40,9 +42,9 @@ def append_batches(
 ) -> int:
     """Append a batched table to a collection, batch after batch, in one distributed write.
 
-    Rows are range partitioned on the batch number, so every batch is
-    written whole by exactly one task and the tasks cover the batches in
-    ascending order; inside a task rows go out in ``order``.  Batches have a
+    Rows are placed in even ranges of the (dense) batch number, so every
+    batch is written whole by exactly one task and the tasks cover the
+    batches in ascending order; inside a task rows go out in ``order``.  Batches have a
     bounded size, so no task holds more than a few of them, and nothing is
     gathered on the driver.  Returns the number of documents written,
     counted by an observation during the write rather than by another pass.
@@ -50,7 +52,7 @@ def append_batches(
     from pyspark.sql import Observation
 
     seen = Observation("appended")
-    ordered = docs.repartitionByRange(F.col(batch_col)).sortWithinPartitions(batch_col, *order)
+    ordered = place_in_order(docs, batch_col).sortWithinPartitions(batch_col, *order)
     append_collection(ordered.observe(seen, F.count(F.lit(1)).alias("rows")), fmt, options)
     return int(seen.get["rows"])
 

@@ -2,7 +2,7 @@
 
 Each writer takes readings that already carry their ordinal ``seq`` (see
 :func:`railspark.operators.ordinal.number_rows`) and writes in reading
-order: rows are range partitioned on ``seq`` and sorted inside each
+order: rows are placed in even ranges of ``seq`` and sorted inside each
 partition, so the part files follow one another.
 """
 
@@ -27,7 +27,7 @@ CSV_OPTIONS = {
 
 
 def _in_reading_order(df: DataFrame) -> DataFrame:
-    return df.repartitionByRange("seq").sortWithinPartitions("seq").drop("seq")
+    return ordinal.place_in_order(df, "seq").drop("seq")
 
 
 def write_sensor_csv(numbered: DataFrame, car_dir: str, env_dir: str, seed: int = 0, every: int = 11) -> None:

@@ -224,3 +224,15 @@ def test_json_to_parquet_never_overwrites(spark):
     with pytest.raises(AnalysisException):
         json_to_parquet(spark, src, dst)
     assert len(spark.read.parquet(dst).collect()) == 2
+
+
+def test_place_in_order_keeps_ranges_in_order(spark):
+    df = spark.range(1, 1001).select(F.col("id").alias("seq"), (F.col("id") % 7).alias("x"))
+    placed = ordinal.place_in_order(df, "seq", partitions=6)
+    rows = placed.select("seq", F.spark_partition_id().alias("p")).collect()
+    by_part = {}
+    for r in rows:
+        by_part.setdefault(r.p, []).append(r.seq)
+    assert sorted(by_part) == list(range(6))
+    flat = [s for p in sorted(by_part) for s in by_part[p]]
+    assert flat == list(range(1, 1001))
