@@ -144,6 +144,7 @@ def place_readings(
     max_km: float = 1000.0,
     broadcast: bool | None = None,
     keep_cell: bool = False,
+    isolate_pick: bool = False,
 ) -> DataFrame:
     """Add ``geocode`` and ``_best``, the nearest candidate of the reading's cell.
 
@@ -166,10 +167,13 @@ def place_readings(
     )
     joined = located.join(side, CELL_KEYS, "left")
     best = _best_candidate(F.col("_rrad"), F.col("_lrad"), F.col("_rcos"))
-    # The pick comes out of a one-element generator: later filters on the
-    # placement (matched readings only, say) then test its result instead of
-    # being pushed below it and repeating the candidate scan for every test.
-    placed = joined.select(*base.columns, *CELL_KEYS, F.inline(F.array(F.struct(best.alias("_pick")))))
+    if isolate_pick:
+        # The pick comes out of a one-element generator: later filters on the
+        # placement (matched readings only, say) then test its result instead
+        # of being pushed below it and repeating the candidate scan per test.
+        placed = joined.select(*base.columns, *CELL_KEYS, F.inline(F.array(F.struct(best.alias("_pick")))))
+    else:
+        placed = joined.select(*base.columns, *CELL_KEYS, best.alias("_pick"))
     with_distance = placed.select(
         *base.columns,
         *CELL_KEYS,
