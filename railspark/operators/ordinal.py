@@ -84,17 +84,28 @@ def assign_batches(
     return batched.where(F.col(seq_col) <= F.lit(full))
 
 
-def place_in_order(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
+def place_in_order(
+    df: DataFrame,
+    key: str,
+    partitions: int | None = None,
+    rows_per_partition: int = 2_000_000,
+) -> DataFrame:
     """Rows placed in ascending ``key`` order across partitions and sorted inside each.
 
     ``key`` is a dense 1-based ordinal (a reading number or a batch number),
-    so even ranges are computed from its maximum, one small aggregate,
-    instead of sampling the data as a range partitioning would.  Equal keys
-    share a partition, and partition i holds smaller keys than i + 1.
+    so even ranges are computed from its maximum instead of sampling the
+    data as a range partitioning would; the maximum and the row count come
+    from one small aggregate.  Equal keys share a partition, and partition i
+    holds smaller keys than i + 1.  By default the partition count follows
+    the data: about ``rows_per_partition`` rows each, at least the cluster's
+    parallelism and at most one partition per key.
     """
     spark = df.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    top = int(df.agg(F.max(key).alias("m")).first()["m"] or 1)
-    # Exact integer arithmetic: (key - 1) * parts div top lies in [0, parts).
-    slot = F.expr(f"CAST(((`{key}` - 1) * {parts}) DIV {top} AS INT)")
-    return df.repartitionById(parts, slot).sortWithinPartitions(key)
+    stats = df.agg(F.max(key).alias("top"), F.count(F.lit(1)).alias("rows")).first()
+    top = int(stats["top"] or 1)
+    if partitions is None:
+        by_size = -(-int(stats["rows"]) // rows_per_partition)
+        partitions = min(top, max(spark.sparkContext.defaultParallelism, by_size))
+    # Exact integer arithmetic: (key - 1) * partitions div top lies in [0, partitions).
+    slot = F.expr(f"CAST(((`{key}` - 1) * {partitions}) DIV {top} AS INT)")
+    return df.repartitionById(partitions, slot).sortWithinPartitions(key)
