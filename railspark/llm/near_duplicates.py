@@ -200,3 +200,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     return joined.select(
         "doc_id", "n_shingles", component.alias("component_id"), same(F.col("doc_id"), component).alias("kept")
     )
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` with one document left of each group of near-duplicates.
+
+    The one with the smallest ``doc_id`` stays, with all its columns. Of rows that repeat
+    its ``doc_id`` one stays.
+    """
+    judged = materialize(near_duplicates(docs))
+    removed = judged.where("not kept").select("doc_id").distinct()
+    left = docs.join(removed, same(docs["doc_id"], removed["doc_id"]), "left_anti")
+    repeated = judged.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1")
+    return left if repeated.isEmpty() else left.dropDuplicates(["doc_id"])
