@@ -141,6 +141,16 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-6)
 
 
+def _segment_sums(table: np.ndarray, index: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Sum the table's rows ``index`` from each edge to the next, for short segments."""
+    lengths = np.diff(np.append(edges, len(index)))
+    sums = table.take(index[edges], axis=0)
+    for k in range(1, lengths.max()):
+        longer = np.flatnonzero(lengths > k)
+        sums[longer] += table.take(index[edges[longer] + k], axis=0)
+    return sums
+
+
 def _near_items(items: Items, latent: np.ndarray, targets: dict, words: np.ndarray, first_word: np.ndarray):
     """Yield (text, item, cosine, first word, window) for windows of the texts close to an item."""
     starts, first = _cells(first_word, CELL_WORDS)
@@ -150,7 +160,7 @@ def _near_items(items: Items, latent: np.ndarray, targets: dict, words: np.ndarr
     sums = np.zeros((len(starts) + 1, latent.shape[1]), np.float64)
     cell = np.searchsorted(starts, at, "right") - 1
     edge = np.flatnonzero(np.diff(cell, prepend=-1))
-    sums[cell[edge] + 1] = np.add.reduceat(latent[term], edge, axis=0)
+    sums[cell[edge] + 1] = _segment_sums(latent, term, edge)
     np.cumsum(sums, axis=0, out=sums)
     owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
     place = np.arange(len(starts)) - first[owner]

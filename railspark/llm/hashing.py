@@ -42,6 +42,7 @@ _DOWN = _powers(_BASE_INVERSE, _PIECE + 1)
 _FOLDED = np.arange(256, dtype=np.uint8)
 _FOLDED[65:91] += 32
 _CODES = mix(_FOLDED.astype(np.uint64) + np.uint64(1))
+_BYTES = mix(np.arange(1, 257, dtype=np.uint64))
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -131,3 +132,14 @@ def shingle_hashes(words: np.ndarray, first_word: np.ndarray, size: int = 5) ->
         total += np.where(left > k, term, np.uint64(0)) if (counts < size).any() else term
         scale = np.uint64(int(scale) * int(_SHINGLE_BASE) & 0xFFFFFFFFFFFFFFFF)
     return mix(total + left.astype(np.uint64)), first
+
+
+def rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """A hash of the ``width`` bytes from every place of one text on."""
+    out = []
+    for at in range(0, len(data) - width + 1, _PIECE - width + 1):
+        part = data[at : at + _PIECE]
+        summed = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(_BYTES[part] * _UP[: len(part)], out=summed[1:])
+        out.append((summed[width:] - summed[:-width]) * _DOWN[: len(part) - width + 1])
+    return mix(np.concatenate(out)) if out else np.zeros(0, np.uint64)

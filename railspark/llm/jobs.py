@@ -15,6 +15,7 @@ from railspark.llm.near_duplicates import near_duplicates
 from railspark.llm.packing import pack_documents
 from railspark.llm.page_text import main_text
 from railspark.llm.personal_data import personal_data
+from railspark.llm.repeated_text import remove_repeats
 from railspark.llm.secret_scan import scan_secrets
 from railspark.llm.sharding import assign_shards
 from railspark.session import table
@@ -63,3 +64,8 @@ def main_text_of_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, with a quarter held out to measure accuracy."""
     return identify_languages(table(spark, data_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats elsewhere, and a digest of what is left without it."""
+    return remove_repeats(table(spark, data_dir, "documents"))

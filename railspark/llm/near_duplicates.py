@@ -184,7 +184,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("labels").alias("labels"))
     )
     meetings = _meetings(entries)
-    texts = docs.select("doc_id", "text").join(meetings, same(F.col("doc_id"), F.col("first_id")))
+    # Always by shuffle: the entries to compare grow with the documents.
+    texts = docs.select("doc_id", "text").join(meetings.hint("merge"), same(F.col("doc_id"), F.col("first_id")))
     sets = texts.select("text", "set_key", "places").mapInArrow(
         _sets_at_places, "place long, set_key binary, shingles binary"
     )
