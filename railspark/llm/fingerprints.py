@@ -129,7 +129,7 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     order = F.col("doc_id").asc_nulls_first(), F.col("text").asc_nulls_first()
-    placed = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = docs.select("doc_id", "text").repartitionByRange(order[0]).sortWithinPartitions(*order)
     compared = placed.mapInArrow(_neighbours, f"doc_id {kind}, text string, edge string, {_FOUND}")
     found = materialize(compared.withColumn("task", F.spark_partition_id()))
     # One row for each task that had documents; their texts stay out of the ordering.

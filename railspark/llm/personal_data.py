@@ -33,7 +33,7 @@ _PATTERNS = {
     "other": r"(?<![A-Za-z0-9])[0-9(][0-9().\x20/-]{4,38}[0-9](?![A-Za-z0-9])",
 }
 _NEEDED = {"email": "@", "phone": "+"}
-_BYTE = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
+_BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 _BESIDE = 48
 
 
