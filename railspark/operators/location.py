@@ -83,7 +83,7 @@ def geocode_merge_join(
     default the cluster's parallelism) and the track documents are sent whole
     to every partition (after a size check), so the cars never move again.  One row per (car, track point) pair with
     equal non-NULL cells: the car's columns, ``tracks`` (the track document
-    as one struct) and ``partitionID``, the 1-based partition that made it.
+    as one struct) and ``partitionID``, the 1-based partition the car was dealt to.
     """
     side = tracks.select(F.col(key).alias("_tkey"), F.struct(*tracks.columns).alias("tracks"))
     if broadcast is None:
@@ -91,5 +91,7 @@ def geocode_merge_join(
     elif broadcast:
         side = F.broadcast(side)
     spread = cars.repartition(partitions or cars.sparkSession.sparkContext.defaultParallelism)
+    # Tagged before the join: a lookup too large to broadcast moves the cars once more.
+    spread = spread.withColumn("partitionID", F.spark_partition_id() + 1)
     joined = spread.join(side, spread[key] == side["_tkey"], "inner")
-    return joined.select(*cars.columns, "tracks", (F.spark_partition_id() + 1).alias("partitionID"))
+    return joined.select(*cars.columns, "tracks", "partitionID")

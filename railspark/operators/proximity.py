@@ -33,17 +33,25 @@ WIDE_AFTER_CELLS = 64
 
 
 def _grid(radius_m: float) -> tuple[float, int]:
-    """Cell size in degrees (the radius as a latitude angle) and the cells around a parallel."""
+    """Cell height in degrees (the radius as a latitude angle) and the columns around a parallel.
+
+    Columns are at least as wide as cells are high and divide the parallel
+    evenly, so the last one and the first meet at 180 degrees like any two.
+    """
     size = math.degrees(radius_m / (EARTH_RADIUS_KM * 1000.0))
-    return size, math.ceil(360.0 / size)
+    return size, max(1, math.floor(360.0 / size))
 
 
 def _row_of(lat: Column, size: float) -> Column:
     return F.floor((lat + F.lit(90.0)) / F.lit(size)).cast("long")
 
 
-def _col_of(lon: Column, size: float, around: int) -> Column:
-    return F.pmod(F.floor((lon + F.lit(180.0)) / F.lit(size)).cast("long"), F.lit(around))
+def _unwrapped_col_of(lon: Column, around: int) -> Column:
+    return F.floor((lon + F.lit(180.0)) / F.lit(360.0 / around)).cast("long")
+
+
+def _col_of(lon: Column, around: int) -> Column:
+    return F.pmod(_unwrapped_col_of(lon, around), F.lit(around))
 
 
 def parsed_points(points: DataFrame, id_col: str = "number") -> DataFrame:
@@ -80,8 +88,8 @@ def replicated_points(parsed: DataFrame, radius_m: float) -> DataFrame:
     ).otherwise(
         F.transform(
             F.sequence(
-                F.floor((F.col("plon") - F.col("_half_lon") + F.lit(180.0)) / F.lit(size)).cast("long"),
-                F.floor((F.col("plon") + F.col("_half_lon") + F.lit(180.0)) / F.lit(size)).cast("long"),
+                _unwrapped_col_of(F.col("plon") - F.col("_half_lon"), around),
+                _unwrapped_col_of(F.col("plon") + F.col("_half_lon"), around),
             ),
             lambda c: F.pmod(c, F.lit(around)),
         )
@@ -164,7 +172,7 @@ def nearest_within(
     located = located.select(
         "*",
         _row_of(F.col("_rlat"), size).alias("_row"),
-        _col_of(F.col("_rlon"), size, around).alias("_col"),
+        _col_of(F.col("_rlon"), around).alias("_col"),
         F.radians("_rlat").alias("_rr"),
         F.radians("_rlon").alias("_lr"),
         F.cos(F.radians("_rlat")).alias("_rc"),
@@ -203,7 +211,7 @@ def link_edges(points: DataFrame, link_m: float = 20.0, id_col: str = "number")
     probes = places.select(
         "rep",
         _row_of(F.col("plat"), size).alias("_row"),
-        _col_of(F.col("plon"), size, around).alias("_col"),
+        _col_of(F.col("plon"), around).alias("_col"),
         F.radians("plat").alias("_rr"),
         F.radians("plon").alias("_lr"),
         F.cos(F.radians("plat")).alias("_rc"),
@@ -246,18 +254,16 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return chained == 0
 
 
-def connected_roots(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_roots(edges: DataFrame) -> DataFrame:
     """For every node in ``edges`` (``hi > lo``) that is not a root: ``(node, root)``.
 
     The root is the smallest node of the component.  Each round is a large
     star then a small star step, written out to keep the plan short.
     """
     current = materialize(edges.select("hi", "lo").distinct())
-    for _ in range(max_rounds):
-        if _is_star_forest(current):
-            return current.select(F.col("hi").alias("node"), F.col("lo").alias("root"))
+    while not _is_star_forest(current):
         current = materialize(_small_star(_large_star(current)))
-    raise RuntimeError("connected components did not converge")
+    return current.select(F.col("hi").alias("node"), F.col("lo").alias("root"))
 
 
 def track_sections(points: DataFrame, link_m: float = 20.0) -> DataFrame:

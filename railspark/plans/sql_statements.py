@@ -254,11 +254,11 @@ FROM {_NUMBERED}
 """
 
 # json_to_parquet: the car documents as converted, one row per raw row.
-JSON_TO_PARQUET_SQL = f"""
+JSON_TO_PARQUET_SQL = """
 SELECT struct_pack(r3 := acc_r3, r4 := acc_r4) AS acc, car_orient AS carorient,
        struct_pack(max := max_cfa, min := min_cfa) AS cfa, direction, kmh, latitude AS lat, longitude AS lon,
        somat_time AS somattime, track_km AS trackkm, track_name AS trackname
-FROM {_READINGS}
+FROM telemetry_raw
 """
 
 _CARS = f"(SELECT seq, latitude AS lat, longitude AS lon, somat_time AS somattime, kmh, track_name AS trackname FROM {_NUMBERED})"

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from railspark.functions.documents import JSON_READ_OPTIONS, stream_record_schema
+from railspark.functions.documents import CORRUPT_COLUMN, JSON_READ_OPTIONS, is_one_document, stream_record_schema
 from railspark.operators.ordinal import number_rows
 
 # Columns of the surveyed track lookup CSV, in file order.
@@ -33,9 +33,19 @@ def _with_position(df: DataFrame) -> DataFrame:
 
 
 def read_in_file_order(df: DataFrame, seq_col: str = "seq") -> DataFrame:
-    """A file-source DataFrame numbered 1, 2, ... in (file path, line) order."""
+    """A file-source DataFrame numbered 1, 2, ... in (folder, part number, file name, line) order.
+
+    Part numbers are compared as numbers: past 100,000 parts their texts have
+    different lengths.
+    """
     columns = df.columns
-    numbered = number_rows(_with_position(df), ["_file", "_block", "_pos"], seq_col)
+    placed = _with_position(df).withColumns(
+        {
+            "_folder": F.regexp_replace("_file", "[^/]*$", ""),
+            "_part_no": F.regexp_extract("_file", r"/part-(\d+)[^/]*$", 1).try_cast("bigint"),
+        }
+    )
+    numbered = number_rows(placed, ["_folder", "_part_no", "_file", "_block", "_pos"], seq_col)
     return numbered.select(seq_col, *columns)
 
 
@@ -84,7 +94,16 @@ def scan_json_inferred(spark: SparkSession, folder: str, expected: list[str] | N
     keeps its text in ``_corrupt_record``.  A key that occurs nowhere gives
     no column unless it is named in ``expected``, which adds it as NULL.
     """
-    df = spark.read.options(**JSON_READ_OPTIONS).json(folder)
+    inferred = spark.read.options(**JSON_READ_OPTIONS).json(folder).schema
+    line = F.col("value")
+    fields = [field for field in inferred.fields if field.name != CORRUPT_COLUMN]
+    read = spark.read.text(folder).where(F.trim(line) != "").select(
+        line, is_one_document(line).alias("_valid"), F.from_json(line, StructType(fields), JSON_READ_OPTIONS).alias("_doc")
+    )
+    df = read.select(
+        *[F.when(F.col("_valid"), F.col("_doc")[field.name]).alias(field.name) for field in fields],
+        F.when(~F.col("_valid"), line).alias(CORRUPT_COLUMN),
+    )
     for name in expected or []:
         if name not in df.columns:
             df = df.withColumn(name, F.lit(None).cast("string"))
