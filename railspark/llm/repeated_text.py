@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railspark.llm.hashing import mix, rolling_hashes, text_blocks
+from railspark.session import materialize
 
 LENGTH = 200
 ANCHOR = 100
@@ -196,13 +197,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", "text")
     found = texts.select("row", "text").mapInArrow(_find_anchors, "anchor long, row long, place int")
-    counts = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    counts = materialize(found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
     wanted = (
         found.join(counts.hint("merge"), "anchor")
         .groupBy("row")
         .agg(F.collect_list(F.struct("anchor", "place", (F.col("n") > COMMON).alias("common"))).alias("anchors"))
     )
-    joined = texts.join(wanted.hint("merge"), "row").select("row", "text", "anchors")
+    # The same columns as in the last step, so that both use one shuffle of the texts.
+    joined = texts.join(wanted.hint("merge"), "row")
 
     def sides(common: bool) -> DataFrame:
         chosen = F.filter("anchors", lambda anchor: anchor["common"] == F.lit(common))
