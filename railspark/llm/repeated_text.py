@@ -11,6 +11,7 @@ whole string occurs elsewhere. About one byte in fifty is an anchor.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -70,17 +71,27 @@ def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _cut_sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes on either side of each repeated anchor."""
+    """The bytes on either side of each repeated anchor.
+
+    Text that goes round in a short circle has an anchor in each turn, all with the same
+    bytes around. Two of a kind are enough to compare; the others come without bytes, which
+    says that every string around them is repeated.
+    """
     names = ["anchor", "row", "place", "left", "right"]
     for batch in batches:
         wanted, rows = batch.column("anchors"), batch.column("row").to_numpy()
         columns: list[list] = [[], [], [], [], []]
         for i, data in _texts(batch):
-            text = data.tobytes()
+            text, seen = data.tobytes(), Counter()
             for anchor in wanted[i].as_py():
                 at = anchor["place"]
                 after = at + ANCHOR
-                values = anchor["anchor"], rows[i], at, text[max(0, at - SIDE) : at], text[after : after + SIDE]
+                around = text[max(0, at - SIDE) : after + SIDE]
+                seen[around] += 1
+                left, right = text[max(0, at - SIDE) : at], text[after : after + SIDE]
+                if seen[around] > 2 and len(around) == LENGTH + SIDE and not anchor["common"]:
+                    left = right = None
+                values = anchor["anchor"], rows[i], at, left, right
                 for column, value in zip(columns, values, strict=True):
                     column.append(value)
         types = pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary()
@@ -88,7 +99,7 @@ def _cut_sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _padded(column: pa.Array, right_aligned: bool) -> tuple[np.ndarray, np.ndarray]:
-    values = [v.as_py() for v in column]
+    values = [v.as_py() or b"" for v in column]
     joined = b"".join(v.rjust(SIDE, b"\0") if right_aligned else v.ljust(SIDE, b"\0") for v in values)
     return np.frombuffer(joined, np.uint8).reshape(-1, SIDE), np.array([len(v) for v in values])
 
@@ -134,6 +145,7 @@ def _repeated_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         twice[:-1] |= same
         repeated = np.zeros(hashes.shape, bool)
         np.put_along_axis(repeated, order, twice, 0)
+        repeated[table["left"].is_null().to_numpy()] = True
         return _runs(table["row"].to_numpy(), table["place"].to_numpy(), repeated)
 
     held: list[pa.RecordBatch] = []
