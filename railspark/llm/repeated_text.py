@@ -3,15 +3,17 @@
 A string of ``LENGTH`` bytes is repeated if it starts at two places. Comparing every start
 with every other needs a sorted order of all suffixes; here anchors narrow that down first.
 In every such string the piece of ``ANCHOR`` bytes with the smallest hash is its anchor, so
-equal strings have equal anchors at equal places. Only anchors that occur twice are looked
-at again: with the bytes on either side they tell for each start around them whether the
-whole string occurs elsewhere. About one byte in fifty is an anchor.
+equal strings have equal anchors at equal places. About one byte in fifty is an anchor.
+
+Only anchors that occur twice are looked at again. If one also has the same surroundings
+twice, ``SIDE`` bytes either way, every string around it is repeated. Of each surrounding one
+place sends its bytes to be compared with the others of that anchor, so a thousand copies of
+a text cost no more bytes than one.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,15 +42,23 @@ def _sliding(values: np.ndarray, width: int, best: np.ufunc, fill: int) -> np.nd
     return best(back[: len(values) - width + 1], ahead[width - 1 : len(values)])
 
 
-def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of a text's anchors: at least one in every ``LENGTH`` bytes."""
+def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places, hashes and surroundings of a text's anchors: at least one in every ``LENGTH`` bytes."""
     if len(data) < LENGTH:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     hashes = rolling_hashes(data, ANCHOR)
     least = _sliding(hashes, SIDE + 1, np.minimum, np.iinfo(np.uint64).max)
     padded = np.concatenate([np.zeros(SIDE, np.uint64), least, np.zeros(SIDE, np.uint64)])
     at = np.flatnonzero(_sliding(padded, SIDE + 1, np.maximum, 0) == hashes)
-    return at, hashes[at]
+    return at, hashes[at], surroundings(hashes, at)
+
+
+def surroundings(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """A hash of the bytes around each anchor: up to ``SIDE`` on either side, as far as the text goes."""
+    before = np.minimum(at, SIDE)
+    after = np.minimum(len(hashes) - 1 - at, SIDE)
+    sides = mix(mix(hashes[at - before]) + hashes[at + after])
+    return mix(sides + (before * LENGTH + after).astype(np.uint64))
 
 
 def _texts(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
@@ -60,46 +70,43 @@ def _texts(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
 def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = batch.column("row").to_numpy()
-        owners, places, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+        owners, places = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        hashes, around = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
         for i, data in _texts(batch):
-            at, found = anchors(data)
+            at, found, sides = anchors(data)
             owners.append(np.full(len(at), rows[i]))
             places.append(at)
             hashes.append(found)
-        columns = np.concatenate(hashes).view(np.int64), np.concatenate(owners), np.concatenate(places).astype(np.int32)
-        yield pa.record_batch([pa.array(column) for column in columns], ["anchor", "row", "place"])
+            around.append(sides)
+        columns = (
+            np.concatenate(hashes).view(np.int64),
+            np.concatenate(around).view(np.int64),
+            np.concatenate(owners),
+            np.concatenate(places).astype(np.int32),
+        )
+        yield pa.record_batch([pa.array(column) for column in columns], ["anchor", "around", "row", "place"])
 
 
 def _cut_sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes on either side of each repeated anchor.
-
-    Text that goes round in a short circle has an anchor in each turn, all with the same
-    bytes around. Two of a kind are enough to compare; the others come without bytes, which
-    says that every string around them is repeated.
-    """
+    """The bytes on either side of each wanted anchor."""
     names = ["anchor", "row", "place", "left", "right"]
+    types = pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary()
     for batch in batches:
         wanted, rows = batch.column("anchors"), batch.column("row").to_numpy()
         columns: list[list] = [[], [], [], [], []]
         for i, data in _texts(batch):
-            text, seen = data.tobytes(), Counter()
+            text = data.tobytes()
             for anchor in wanted[i].as_py():
                 at = anchor["place"]
                 after = at + ANCHOR
-                around = text[max(0, at - SIDE) : after + SIDE]
-                seen[around] += 1
-                left, right = text[max(0, at - SIDE) : at], text[after : after + SIDE]
-                if seen[around] > 2 and len(around) == LENGTH + SIDE and not anchor["common"]:
-                    left = right = None
-                values = anchor["anchor"], rows[i], at, left, right
+                values = anchor["anchor"], rows[i], at, text[max(0, at - SIDE) : at], text[after : after + SIDE]
                 for column, value in zip(columns, values, strict=True):
                     column.append(value)
-        types = pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary()
         yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
 
 def _padded(column: pa.Array, right_aligned: bool) -> tuple[np.ndarray, np.ndarray]:
-    values = [v.as_py() or b"" for v in column]
+    values = column.to_pylist()
     joined = b"".join(v.rjust(SIDE, b"\0") if right_aligned else v.ljust(SIDE, b"\0") for v in values)
     return np.frombuffer(joined, np.uint8).reshape(-1, SIDE), np.array([len(v) for v in values])
 
@@ -145,7 +152,6 @@ def _repeated_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         twice[:-1] |= same
         repeated = np.zeros(hashes.shape, bool)
         np.put_along_axis(repeated, order, twice, 0)
-        repeated[table["left"].is_null().to_numpy()] = True
         return _runs(table["row"].to_numpy(), table["place"].to_numpy(), repeated)
 
     held: list[pa.RecordBatch] = []
@@ -181,10 +187,12 @@ def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             if not runs[i].is_valid:
                 found.append((len(data), 0, 0, hashlib.sha256(data).hexdigest()))
                 continue
-            spans = np.array([(run["first"], run["end"]) for run in runs[i].as_py()])
+            spans = runs[i].values.flatten()
+            first = np.maximum(spans[0].to_numpy(), 0)
+            end = np.minimum(spans[1].to_numpy(), len(data) - LENGTH + 1)
             change = np.zeros(len(data) + 1, np.int32)
-            np.add.at(change, spans[:, 0], 1)
-            np.add.at(change, spans[:, 1] + LENGTH - 1, -1)
+            np.add.at(change, first, 1)
+            np.add.at(change, end + LENGTH - 1, -1)
             removed = np.cumsum(change[:-1]) > 0
             begun = int(np.count_nonzero(np.diff(removed.astype(np.int8), prepend=0) == 1))
             kept = hashlib.sha256(data[~removed].tobytes()).hexdigest()
@@ -203,37 +211,45 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ``kept_sha256``. Repeated rows of ``LENGTH`` bytes or more lose all text. Further columns
     are ignored.
 
-    Anchors found more than ``COMMON`` times are not gathered in one task: there each start
-    is counted by its own hash.
+    Anchors with more than ``COMMON`` different surroundings are not gathered in one task:
+    there each start is counted by its own hash.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", "text")
-    found = texts.select("row", "text").mapInArrow(_find_anchors, "anchor long, row long, place int")
-    counts = materialize(found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
+    found = texts.select("row", "text").mapInArrow(_find_anchors, "anchor long, around long, row long, place int")
+    counts = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("around").alias("a"), F.max("around").alias("b"))
+    counts = materialize(counts.where("n > 1").select("anchor", (F.col("a") != F.col("b")).alias("varied")))
+    repeated = materialize(found.join(counts.hint("merge"), "anchor"))
+    alike, varied = repeated.where("not varied"), repeated.where("varied")
+    sides = varied.groupBy("anchor", "around").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "place")).alias("at")
+    )
+    sides = materialize(sides)
+    copied = varied.join(sides.where("n > 1").select("anchor", "around"), ["anchor", "around"], "left_semi")
+    place = F.col("place").cast("long")
+    runs = alike.unionByName(copied).select("row", (place - SIDE).alias("first"), (place + 1).alias("end"))
+
+    many = sides.groupBy("anchor").agg(F.count(F.lit(1)).alias("different")).where(F.col("different") > COMMON)
     wanted = (
-        found.join(counts.hint("merge"), "anchor")
-        .groupBy("row")
-        .agg(F.collect_list(F.struct("anchor", "place", (F.col("n") > COMMON).alias("common"))).alias("anchors"))
+        sides.join(many, "anchor", "left")
+        .groupBy("at.row")
+        .agg(F.collect_list(F.struct("anchor", "at.place", F.col("different").isNotNull().alias("common"))).alias("anchors"))
     )
     # The same columns as in the last step, so that both use one shuffle of the texts.
     joined = texts.join(wanted.hint("merge"), "row")
 
-    def sides(common: bool) -> DataFrame:
+    def cut(common: bool) -> DataFrame:
         chosen = F.filter("anchors", lambda anchor: anchor["common"] == F.lit(common))
         return joined.withColumn("anchors", chosen).mapInArrow(
             _cut_sides, "anchor long, row long, place int, left binary, right binary"
         )
 
-    runs = sides(False).repartition("anchor").sortWithinPartitions("anchor")
-    runs = runs.mapInArrow(_repeated_starts, "row long, first long, end long")
-    if not counts.where(F.col("n") > COMMON).isEmpty():
-        starts = sides(True).mapInArrow(_each_start, "start long, row long, first long").distinct()
+    compared = cut(False).repartition("anchor").sortWithinPartitions("anchor")
+    runs = runs.unionByName(compared.mapInArrow(_repeated_starts, "row long, first long, end long"))
+    if not many.isEmpty():
+        starts = cut(True).mapInArrow(_each_start, "start long, row long, first long")
         twice = starts.groupBy("start").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
         runs = runs.unionByName(starts.join(twice, "start").select("row", "first", (F.col("first") + 1).alias("end")))
-        # Rows equal in id and text are one row above; all of their text is repeated.
-        copied = joined.where(F.size("anchors") > F.size(F.array_distinct("anchors")))
-        end = (F.octet_length("text") - LENGTH + 1).cast("long").alias("end")
-        runs = runs.unionByName(copied.select("row", F.lit(0).cast("long").alias("first"), end).distinct())
     by_row = runs.groupBy("row").agg(F.collect_list(F.struct("first", "end")).alias("runs"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     whole = texts.join(by_row.hint("merge"), "row", "left").select("doc_id", "text", "runs")
