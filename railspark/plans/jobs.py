@@ -23,6 +23,7 @@ from railspark.operators import (
     feed,
     layout,
     location,
+    maintenance,
     nearest,
     ordinal,
     profiles,
@@ -558,3 +559,38 @@ def depot_dwell_by_run(spark: SparkSession, data_dir: str, depot: str = "DPOT")
     """Per logger run: readings placed on the depot track and the time spent there."""
     rows = export_readings(spark, data_dir).select("source_file", "line_no", "latitude", "longitude", "somat_time")
     return profiles.depot_dwell(profiles.placed_lines(rows, track_points(spark, data_dir)), depot)
+
+
+# ---------------------------------------------------------- maintenance
+
+
+def _placed_with(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    rows = export_readings(spark, data_dir).select("source_file", "line_no", "latitude", "longitude", *columns)
+    return profiles.placed_lines(rows, track_points(spark, data_dir))
+
+
+def compliance_with_speed_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per speed limit of the register: readings over it, and by how much."""
+    return maintenance.speed_compliance(_placed_with(spark, data_dir, "kmh"), table(spark, data_dir, "speed_limits"))
+
+
+def rough_track_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per track km: how hard cars bounce, and how hard their speed would let expect."""
+    return maintenance.rough_sections(_placed_with(spark, data_dir, "kmh", "max_bounce"))
+
+
+def passages_of_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each logger run as the list of tracks it passed."""
+    return maintenance.track_passages(_placed_with(spark, data_dir, "somat_time"))
+
+
+def daily_mileage_of_cars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kilometres per car and day, loaded and empty."""
+    rows = export_readings(spark, data_dir).select("source_file", "line_no", "eorl", "kmh", "somat_time")
+    return maintenance.daily_mileage(quality.dedupe_lines(rows))
+
+
+def health_of_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per car and measure: missing, unusable and stuck values."""
+    rows = export_readings(spark, data_dir).select("source_file", "line_no", *maintenance.MEASURES)
+    return maintenance.sensor_health(quality.dedupe_lines(rows))

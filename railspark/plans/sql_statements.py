@@ -529,3 +529,92 @@ SELECT c.seq AS car_seq, t.number AS track_number, c.somattime, c.kmh, c.carorie
                    geocode := t.geocode) AS tracks
 FROM ({_BULK}) c JOIN {_TRACK_DOCS} t ON c.geocode = t.geocode
 """
+
+# speed_compliance: each reading is judged by the lowest limit that covers it.
+SPEED_COMPLIANCE_SQL = f"""
+WITH p AS (
+  SELECT row_number() OVER () AS rid, trackname, {_finite('trackkm')} AS km, {_finite('kmh')} AS v
+  FROM ({_PLACED_LINES}) WHERE trackname IS NOT NULL
+), l AS (
+  SELECT limit_no, track_name, {_finite('from_km')} AS a, {_finite('to_km')} AS b, {_finite('max_kmh')} AS top FROM speed_limits
+), judged AS (
+  SELECT limit_no, v - top AS over FROM p JOIN l ON trackname = track_name AND a <= km AND km < b
+  WHERE v IS NOT NULL AND top IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY rid ORDER BY top, limit_no) = 1
+)
+SELECT s.limit_no, s.track_name, count(over)::BIGINT AS readings, count(*) FILTER (over > 0)::BIGINT AS over_limit,
+       avg(over) FILTER (over > 0) AS mean_over, max(over) FILTER (over > 0) AS max_over
+FROM speed_limits s LEFT JOIN judged j ON s.limit_no = j.limit_no GROUP BY 1, 2
+"""
+
+# rough_track_sections: bounce per km against the track's line of bounce on speed.
+ROUGH_TRACK_SECTIONS_SQL = f"""
+WITH p AS (
+  SELECT source_file, trackname, {_finite('trackkm')} AS k, {_finite('kmh')} AS x, {_finite('max_bounce')} AS y
+  FROM ({_PLACED_LINES}) WHERE trackname IS NOT NULL
+), used AS (SELECT * FROM p WHERE k IS NOT NULL AND x IS NOT NULL AND y IS NOT NULL),
+lines AS (
+  SELECT trackname AS t, avg(y) AS my, avg(x) AS mx,
+         CASE WHEN min(x) < max(x) THEN covar_pop(y, x) / var_pop(x) ELSE 0 END AS slope
+  FROM used GROUP BY trackname
+)
+SELECT trackname, floor(k)::BIGINT AS km, count(*)::BIGINT AS readings, count(DISTINCT source_file)::BIGINT AS runs,
+       avg(y) AS mean_bounce, avg(my + slope * (x - mx)) AS expected_bounce
+FROM used JOIN lines ON trackname = t GROUP BY 1, 2
+"""
+
+# track_passages: a passage ends where the next placed reading is on another track.
+TRACK_PASSAGES_SQL = f"""
+WITH p AS (
+  SELECT source_file, line_no, trackname, {_finite('trackkm')} AS km, {_finite('somat_time')} AS t,
+         row_number() OVER (PARTITION BY source_file ORDER BY line_no)
+           - row_number() OVER (PARTITION BY source_file, trackname ORDER BY line_no) AS island
+  FROM ({_PLACED_LINES}) WHERE trackname IS NOT NULL
+), g AS (
+  SELECT source_file, trackname, min(line_no) AS a, max(line_no) AS b, count(*)::BIGINT AS readings
+  FROM p GROUP BY source_file, trackname, island
+)
+SELECT g.source_file, row_number() OVER (PARTITION BY g.source_file ORDER BY a)::BIGINT AS passage, g.trackname,
+       a AS first_line, b AS last_line, readings, f.km AS from_km, e.km AS to_km, e.t - f.t AS seconds
+FROM g JOIN p f ON f.source_file = g.source_file AND f.line_no = a
+JOIN p e ON e.source_file = g.source_file AND e.line_no = b
+"""
+
+_CAR = "regexp_extract(source_file, '^[0-9]{1,5}_(.*?)_(.*?)_ALLOUT(.*?).CSV$', 1)"
+_DAY = "regexp_extract(source_file, '^[0-9]{1,5}_(.*?)_(.*?)_ALLOUT(.*?).CSV$', 2)"
+
+# car_daily_mileage: speed times the seconds since the reading before it.
+CAR_DAILY_MILEAGE_SQL = f"""
+WITH r AS (SELECT *, {_finite('kmh')} AS v, {_finite('somat_time')} AS t FROM {_DEDUPED_READINGS}),
+s AS (
+  SELECT source_file, eorl, v * (t - lag(t) OVER w) / 3600 AS km FROM r WHERE v IS NOT NULL AND t IS NOT NULL
+  WINDOW w AS (PARTITION BY source_file ORDER BY line_no)
+  QUALIFY t >= lag(t) OVER w
+)
+SELECT {_CAR} AS car, {_DAY} AS day, count(DISTINCT source_file)::BIGINT AS files, coalesce(sum(km), 0) AS km,
+       coalesce(sum(km) FILTER (eorl = 'L'), 0) AS km_loaded, coalesce(sum(km) FILTER (eorl = 'E'), 0) AS km_empty
+FROM (SELECT * FROM s UNION ALL SELECT DISTINCT source_file, NULL, NULL::DOUBLE FROM r) GROUP BY 1, 2
+"""
+
+# sensor_health: one row per car and measure; a series is a run of equal numbers.
+SENSOR_HEALTH_SQL = f"""
+WITH r AS (
+  SELECT {_CAR} AS car, source_file, line_no, unnest([
+    {{'m': 'kmh', 'v': kmh}}, {{'m': 'min_snd', 'v': min_snd}}, {{'m': 'max_snd', 'v': max_snd}}, {{'m': 'rock', 'v': rock}},
+    {{'m': 'bounce', 'v': bounce}}, {{'m': 'min_cfa', 'v': min_cfa}}, {{'m': 'max_cfa', 'v': max_cfa}},
+    {{'m': 'acc_r3', 'v': acc_r3}}, {{'m': 'acc_r4', 'v': acc_r4}}, {{'m': 'min_cfb', 'v': min_cfb}},
+    {{'m': 'max_cfb', 'v': max_cfb}}, {{'m': 'latacc', 'v': latacc}}, {{'m': 'max_bounce', 'v': max_bounce}},
+    {{'m': 'pipe_a', 'v': pipe_a}}, {{'m': 'pipe_b', 'v': pipe_b}}], recursive := true)
+  FROM {_DEDUPED_READINGS}
+), n AS (
+  SELECT *, {_finite('v')} AS x,
+         row_number() OVER (PARTITION BY source_file, m ORDER BY line_no)
+           - row_number() OVER (PARTITION BY source_file, m, {_finite('v')} ORDER BY line_no) AS island
+  FROM r
+), series AS (
+  SELECT car, m, count(*) AS long FROM n WHERE x IS NOT NULL GROUP BY car, source_file, m, x, island
+), longest AS (SELECT car, m, max(long) AS stuck FROM series GROUP BY car, m)
+SELECT n.car, n.m AS measure, count(*)::BIGINT AS readings, count(*) FILTER (v IS NULL)::BIGINT AS missing,
+       count(*) FILTER (v IS NOT NULL AND x IS NULL)::BIGINT AS unusable, coalesce(any_value(stuck), 0)::BIGINT AS stuck
+FROM n LEFT JOIN longest l ON n.car = l.car AND n.m = l.m GROUP BY 1, 2
+"""

@@ -13,7 +13,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Row
 
-TABLES = ("telemetry_raw", "track_points", "feed_lines", "members", "enrolments")
+TABLES = ("telemetry_raw", "track_points", "speed_limits", "feed_lines", "members", "enrolments")
 
 
 def normalize(value, places: int = 6):

@@ -64,6 +64,11 @@ PAIRS = [
     (jobs.km_drift_by_track, r.TRACK_KM_DRIFT_SQL),
     (jobs.resent_feed_files, r.RESENT_FEED_FILES_SQL),
     (jobs.depot_dwell_by_run, r.DEPOT_DWELL_SQL),
+    (jobs.compliance_with_speed_limits, r.SPEED_COMPLIANCE_SQL),
+    (jobs.rough_track_sections, r.ROUGH_TRACK_SECTIONS_SQL),
+    (jobs.passages_of_runs, r.TRACK_PASSAGES_SQL),
+    (jobs.daily_mileage_of_cars, r.CAR_DAILY_MILEAGE_SQL),
+    (jobs.health_of_sensors, r.SENSOR_HEALTH_SQL),
 ]
 
 
