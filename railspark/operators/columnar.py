@@ -11,9 +11,9 @@ table, as a column store does.  Two join strategies are offered:
 
 Both equal the plain inner join on the key: a code on m left rows and n
 right rows gives m * n rows; NULL codes match nothing.  Inverted indexes
-(value -> sorted row ids) give a third route.  Hot codes are left to
-adaptive execution, which splits skewed join partitions; every grouping is
-partially aggregated before it shuffles.
+(value -> sorted row ids) give a third route.  Hot codes are spread over many
+tasks by the pairs they make (:mod:`railspark.operators.hot_keys`); every
+grouping is partially aggregated before it shuffles.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railspark.operators.hot_keys import join_many_to_many
+
 
 def decompose_columns(df: DataFrame, row_id: str, columns: Sequence[str]) -> dict[str, DataFrame]:
     """One ``(row_id, value)`` table per attribute; NULL values are kept as rows."""
@@ -36,7 +38,7 @@ def join_index(left_keys: DataFrame, right_keys: DataFrame) -> DataFrame:
     """
     left = left_keys.select(F.col("value").alias("code"), F.col("row_id").alias("left_id"))
     right = right_keys.select(F.col("value").alias("code"), F.col("row_id").alias("right_id"))
-    return left.join(right, "code", "inner").select("code", "left_id", "right_id")
+    return join_many_to_many(left, right, ["code"], "left_id", "right_id")
 
 
 def matched_row_ids(keys: DataFrame, other_keys: DataFrame) -> DataFrame:
@@ -76,23 +78,19 @@ def late_materialized_join(
     """Join two decomposed tables by joining their key columns first.
 
     ``left`` and ``right`` map attribute names to ``(row_id, value)`` tables.
-    The join index is built from the key columns alone; the attributes are
-    then fetched only for row ids that appear in it, and attached to each
-    index entry through its own row id, so every pair appears exactly once.
+    The join index is built once, from the key columns alone. Semi-joins of the same
+    columns give the row ids that have a partner; the attributes are fetched for those
+    and attached to each index entry through its own row id, so every pair appears exactly once.
     Returns ``(code, r_row_id, s_row_id, *left_fields, *right_fields)``.
     """
     index = join_index(left[key], right[key]).select(
-        F.col("code"), F.col("left_id").alias("r_row_id"), F.col("right_id").alias("s_row_id")
-    )
-    left_ids = index.select(F.col("r_row_id").alias("row_id")).distinct()
-    right_ids = index.select(F.col("s_row_id").alias("row_id")).distinct()
-    left_rows = reconstruct_tuples(left_ids, {f: left[f] for f in left_fields}).withColumnRenamed(
-        "row_id", "r_row_id"
+        "code", F.col("left_id").alias("r_row_id"), F.col("right_id").alias("s_row_id")
     )
-    right_rows = reconstruct_tuples(right_ids, {f: right[f] for f in right_fields}).withColumnRenamed(
-        "row_id", "s_row_id"
-    )
-    joined = index.join(left_rows, "r_row_id", "inner").join(right_rows, "s_row_id", "inner")
+    left_ids = matched_row_ids(left[key], right[key]).select("row_id")
+    right_ids = matched_row_ids(right[key], left[key]).select("row_id")
+    left_rows = reconstruct_tuples(left_ids, {f: left[f] for f in left_fields}).withColumnRenamed("row_id", "r_row_id")
+    right_rows = reconstruct_tuples(right_ids, {f: right[f] for f in right_fields}).withColumnRenamed("row_id", "s_row_id")
+    joined = index.join(left_rows, "r_row_id").join(right_rows, "s_row_id")
     return joined.select("code", "r_row_id", "s_row_id", *left_fields, *right_fields)
 
 
@@ -105,8 +103,7 @@ def early_materialized_join(
 ) -> DataFrame:
     """Rebuild whole rows from both sides' columns, then join them on the key.
 
-    Rows are rebuilt for every row id of the key column; the key join is an
-    ordinary shuffled equi-join.
+    Rows are rebuilt for every row id of the key column, matched or not.
     """
     left_rows = reconstruct_tuples(
         left[key].select("row_id"), {key: left[key], **{f: left[f] for f in left_fields}}
@@ -114,7 +111,7 @@ def early_materialized_join(
     right_rows = reconstruct_tuples(
         right[key].select("row_id"), {key: right[key], **{f: right[f] for f in right_fields}}
     ).withColumnRenamed("row_id", "s_row_id")
-    joined = left_rows.join(right_rows, key, "inner")
+    joined = join_many_to_many(left_rows, right_rows, [key], "r_row_id", "s_row_id")
     return joined.select(F.col(key).alias("code"), "r_row_id", "s_row_id", *left_fields, *right_fields)
 
 
@@ -147,16 +144,18 @@ def join_inverted_index(
 ) -> DataFrame:
     """Join two tables through their inverted indexes.
 
-    Each shared code's posting lists are expanded into all (left id, right
-    id) pairs and both rows' columns are fetched by id.  The left list is
-    expanded first and the rows are redistributed before the right list is,
-    so one hot code's m * n pairs are produced by many tasks.
+    Each index is cut to the codes that both hold and read out as (code, id) postings,
+    whose rows are fetched by id. The postings of a code then meet in groups of bounded
+    size, so its lists are never copied whole and its pairs are made by many tasks.
     """
-    postings = join_posting_lists(inverted_index(left, key, left_id), inverted_index(right, key, right_id), key)
-    half = postings.select(key, F.explode("left_ids").alias("r_row_id"), "right_ids").repartition("r_row_id")
-    pairs = half.select(key, "r_row_id", F.explode("right_ids").alias("s_row_id"))
+    left_index, right_index = inverted_index(left, key, left_id), inverted_index(right, key, right_id)
+    shared = left_index.select(key).join(right_index.select(key), key)
+    left_ids = left_index.join(shared, key, "left_semi").select(key, F.explode("row_ids").alias("r_row_id"))
+    right_ids = right_index.join(shared, key, "left_semi").select(key, F.explode("row_ids").alias("s_row_id"))
     left_rows = left.select(*[F.col(c).alias("r_row_id" if c == left_id else c) for c in left.columns if c != key])
     right_rows = right.select(
         *[F.col(c).alias("s_row_id" if c == right_id else c) for c in right.columns if c != key]
     )
-    return pairs.join(left_rows, "r_row_id", "inner").join(right_rows, "s_row_id", "inner")
+    return join_many_to_many(
+        left_ids.join(left_rows, "r_row_id"), right_ids.join(right_rows, "s_row_id"), [key], "r_row_id", "s_row_id"
+    )

@@ -3,8 +3,8 @@
 Coordinates are compared as the text the logger wrote, so "-22.5" and
 "-22.50" are different places, and NULL matches nothing.  Time is not part
 of the key, so the location join is many-to-many: a place with m
-environment rows and n car rows gives m * n rows.  Parked cars make a few
-places very hot; adaptive execution splits those join partitions, and the
+environment rows and n car rows gives m * n rows.  Parked cars and lost fixes
+make a few places very hot; their pairs are spread over many tasks, and the
 pair count is computed from per-place counts without building the pairs.
 """
 
@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railspark.operators.hot_keys import join_many_to_many
 from railspark.operators.nearest import broadcast_if_small
 
 # The location join stated in SQL over two named views.
@@ -44,9 +45,7 @@ def join_location_using(cars: DataFrame, env: DataFrame) -> DataFrame:
     """
     c = cars.select(F.col("seq").alias("car_seq"), "lat", "lon", "kmh", "trackname")
     e = env.select(F.col("seq").alias("env_seq"), "lat", "lon", F.col("somattime").alias("env_somattime"))
-    return c.join(e, ["lat", "lon"], "inner").select(
-        "lat", "lon", "car_seq", "kmh", "trackname", "env_seq", "env_somattime"
-    )
+    return join_many_to_many(c, e, ["lat", "lon"], "car_seq", "env_seq")
 
 
 def join_cardinality(left: DataFrame, right: DataFrame, keys: Sequence[str] = ("lat", "lon")) -> DataFrame:
@@ -70,6 +69,26 @@ def preview(df: DataFrame, n: int = 20, order_by: Sequence[str] | None = None) -
     return df.orderBy(*order_by).limit(n)
 
 
+def preview_location_join(env: DataFrame, cars: DataFrame, n: int = 20) -> DataFrame:
+    """The first ``n`` rows of the location join by ``env_seq``, then ``car_seq``.
+
+    Every environment row with a partner gives at least one row, so the first ``n`` of
+    those hold the answer, and only they are joined.
+    Columns are those of :func:`join_location_sql`; ``seq`` is unique on both sides.
+    """
+    place = ["lat", "lon"]
+    first = env.join(cars.select(*place), place, "left_semi").orderBy("seq").limit(n)
+    pairs = first.select(F.col("seq").alias("env_seq"), *place, F.col("somattime").alias("env_somattime")).join(
+        cars.select(F.col("seq").alias("car_seq"), *place, F.col("somattime").alias("car_somattime"), "kmh", "trackname"),
+        place,
+    )
+    return (
+        pairs.orderBy("env_seq", "car_seq")
+        .limit(n)
+        .select("env_seq", "car_seq", *place, "env_somattime", "car_somattime", "kmh", "trackname")
+    )
+
+
 def geocode_merge_join(
     cars: DataFrame,
     tracks: DataFrame,

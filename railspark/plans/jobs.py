@@ -10,6 +10,8 @@ run, and return what they wrote, read back.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -324,8 +326,14 @@ def location_join_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     return location.join_cardinality(env, cars)
 
 
-def location_join_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
-    return location.preview(parquet_location_join(spark, data_dir), n, ["env_seq", "car_seq"])
+def location_join_preview(
+    spark: SparkSession, data_dir: str, n: int = 20, order_by: Sequence[str] = ("env_seq", "car_seq")
+) -> DataFrame:
+    """The first pairs of the location join; in reading order the others are never made."""
+    if tuple(order_by) != ("env_seq", "car_seq"):
+        return location.preview(parquet_location_join(spark, data_dir), n, order_by)
+    cars, env = _car_and_env(spark, data_dir)
+    return location.preview_location_join(env, cars, n)
 
 
 def geocode_merge(spark: SparkSession, data_dir: str, partitions: int = 3) -> DataFrame:

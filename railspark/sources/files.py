@@ -69,6 +69,11 @@ def scan_track_lookup(spark: SparkSession, path: str) -> DataFrame:
     return read_in_file_order(df.select(*LOOKUP_COLUMNS[1:]))
 
 
+def read_lookup_points(spark: SparkSession, path: str) -> DataFrame:
+    """The lookup CSV as survey points for placement: ``number`` is the position in the file."""
+    return scan_track_lookup(spark, path).withColumnRenamed("seq", "number")
+
+
 def read_batch_files(spark: SparkSession, folder: str, size: int) -> DataFrame:
     """Stream records of numbered batch files ``<batch>.json`` with ``batch`` and ``seq``.
 
