@@ -10,9 +10,8 @@ run, and return what they wrote, read back.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +37,7 @@ from railspark.session import table, work_path
 from railspark.sinks import conversions
 from railspark.sinks.collections import append_batches, scan_collection
 from railspark.sources.files import read_batch_files, read_in_file_order
-from railspark.sources.raw import readings
+from railspark.sources.raw import readings, scan_raw_telemetry
 from railspark.sources.tables import describe_columns, scan_parquet
 
 log = logging.getLogger(__name__)
@@ -50,6 +49,14 @@ ENROLMENT_FIELDS = ["row_id", "code", "faculty"]
 # ----------------------------------------------------------------- inputs
 
 
+def numbered_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings of a folder of raw CSV exports with ``seq``, their ordinal in (file, line) order.
+
+    The input of the sensor CSV, sensor JSON and batch file writers and of the document load.
+    """
+    return read_in_file_order(scan_raw_telemetry(spark, folder))
+
+
 def raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw telemetry row, repeats kept."""
     return table(spark, data_dir, "telemetry_raw")

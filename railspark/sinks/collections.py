@@ -73,6 +73,12 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when the file or folder exists, in any file system that Spark reads."""
+    fs, where = _hadoop_fs(spark, path)
+    return fs.exists(where)
+
+
 def write_files_by_key(
     df: DataFrame,
     out_dir: str,

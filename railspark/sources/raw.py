@@ -36,8 +36,8 @@ def whole_name_matches(name: str | F.Column, pattern: str = EXPORT_PATTERN) -> F
     return c.rlike(f"^(?:{pattern})$")
 
 
-def scan_raw_telemetry(spark: SparkSession, folder: str, pattern: str = EXPORT_PATTERN) -> DataFrame:
-    """Rows of every raw export in ``folder`` whose whole name matches ``pattern``.
+def scan_raw_telemetry(spark: SparkSession, folder: str | list[str], pattern: str = EXPORT_PATTERN) -> DataFrame:
+    """Rows of every raw export in ``folder`` (or a list of paths) whose whole name matches ``pattern``.
 
     The schema is given, never inferred: 24 text fields in position order.
     The header line of each file is skipped, quoting is off, an empty field
