@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from railspark.session import materialize
 
 GROUP_ROWS = 2048
+GROUPS = ("left_group", "right_group")
 
 
 def hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], group_rows: int = GROUP_ROWS) -> DataFrame:
@@ -35,37 +36,52 @@ def hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], group_rows:
     return left_rows.join(right_rows, list(keys)).where(F.col("_m") > F.lit(group_rows**2) / F.col("_n")).select(*keys, *groups)
 
 
-def join_many_to_many(
+def deal_hot_keys(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
     left_id: str,
     right_id: str,
     group_rows: int = GROUP_ROWS,
-) -> DataFrame:
-    """The inner join of ``left`` and ``right`` on ``keys``, hot keys spread over many tasks.
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with the columns ``GROUPS``: joined on ``keys`` and these, they give the join on ``keys``.
 
     ``left_id`` and ``right_id`` name a column that tells the rows of a side apart; rows are
-    dealt into groups by its hash, so a repeated task deals them alike. Keys that are NULL match nothing. Apart
-    from ``keys`` the sides must not share column names. Returns the keys once, then the
-    left and the right columns.
+    dealt into groups by its hash, so a repeated task deals them alike. Each row of a hot key is copied once
+    per group of the other side; all other rows stay single.
     """
-    keys = list(keys)
-    columns = [*keys, *[c for c in left.columns if c not in keys], *[c for c in right.columns if c not in keys]]
     hot = materialize(hot_keys(left, right, keys, group_rows), "hot-keys")
     if hot.isEmpty():
-        return left.join(right, keys).select(*columns)
+        none = {name: F.lit(0).cast("long") for name in GROUPS}
+        return left.withColumns(none), right.withColumns(none)
 
-    def dealt(side: DataFrame, row_id: str, own: str, other: str, own_group: str, other_group: str) -> DataFrame:
-        groups = F.coalesce(F.col(own), F.lit(1))
-        copies = F.sequence(F.lit(0).cast("long"), F.coalesce(F.col(other), F.lit(1)) - 1)
+    def dealt(side: DataFrame, row_id: str, own: int) -> DataFrame:
+        counts = [F.coalesce(F.col(name), F.lit(1).cast("long")) for name in ("_left_groups", "_right_groups")]
+        copies = F.sequence(F.lit(0).cast("long"), counts[1 - own] - 1)
         return (
-            side.join(hot, keys, "left")
-            .withColumn(own_group, F.pmod(F.xxhash64(row_id), groups))
-            .withColumn(other_group, F.explode(copies))
+            side.join(hot, list(keys), "left")
+            .withColumn(GROUPS[own], F.pmod(F.xxhash64(row_id), counts[own]))
+            .withColumn(GROUPS[1 - own], F.explode(copies))
             .drop("_left_groups", "_right_groups")
         )
 
-    lefts = dealt(left, left_id, "_left_groups", "_right_groups", "_left_group", "_right_group")
-    rights = dealt(right, right_id, "_right_groups", "_left_groups", "_right_group", "_left_group")
-    return lefts.join(rights, [*keys, "_left_group", "_right_group"]).select(*columns)
+    return dealt(left, left_id, 0), dealt(right, right_id, 1)
+
+
+def join_many_to_many(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    left_id: str,
+    right_id: str,
+    group_rows: int = GROUP_ROWS,
+) -> DataFrame:
+    """The inner join of ``left`` and ``right`` on ``keys``, hot keys spread over many tasks.
+
+    See :func:`deal_hot_keys` for the parameters. Keys that are NULL match nothing. Apart
+    from ``keys`` the sides must not share column names. Returns the keys once, then the
+    left and the right columns.
+    """
+    columns = [*keys, *[c for c in left.columns if c not in keys], *[c for c in right.columns if c not in keys]]
+    lefts, rights = deal_hot_keys(left, right, keys, left_id, right_id, group_rows)
+    return lefts.join(rights, [*keys, *GROUPS]).select(*columns)

@@ -15,15 +15,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railspark.operators.hot_keys import join_many_to_many
+from railspark.operators.hot_keys import deal_hot_keys, join_many_to_many
 from railspark.operators.nearest import broadcast_if_small
 
-# The location join stated in SQL over two named views.
+# The location join stated in SQL. The groups spread places with very many pairs.
 LOCATION_JOIN_SQL = """
 SELECT e.seq AS env_seq, c.seq AS car_seq, e.lat AS lat, e.lon AS lon,
        e.somattime AS env_somattime, c.somattime AS car_somattime, c.kmh AS kmh, c.trackname AS trackname
 FROM {env} e, {cars} c
 WHERE e.lat = c.lat AND e.lon = c.lon
+  AND e.left_group = c.left_group AND e.right_group = c.right_group
 """
 
 
@@ -33,7 +34,8 @@ def join_location_sql(spark: SparkSession, env_view: str, cars_view: str) -> Dat
     Clashing names get ``env_`` and ``car_`` prefixes.  Catalyst turns the
     WHERE clause into the equi-join condition.
     """
-    return spark.sql(LOCATION_JOIN_SQL.format(env=env_view, cars=cars_view))
+    env, cars = deal_hot_keys(spark.table(env_view), spark.table(cars_view), ["lat", "lon"], "seq", "seq")
+    return spark.sql(LOCATION_JOIN_SQL, env=env, cars=cars)
 
 
 def join_location_using(cars: DataFrame, env: DataFrame) -> DataFrame:

@@ -197,15 +197,18 @@ def nearest_within(
 def link_edges(points: DataFrame, link_m: float = 20.0, id_col: str = "number") -> DataFrame:
     """Edges ``(hi, lo)``, ``hi > lo``, between points within ``link_m`` of each other.
 
-    Points at the same position are first collapsed onto the smallest
-    number there (one edge each, never all pairs); only distinct positions
-    are compared through the grid.
+    These are enough edges to connect what is linked, not all pairs. Points are put into
+    squares whose diagonal is below the link distance, so a square's points are linked
+    and each gets one edge to the smallest number there, which stands for the square. A
+    point then gives at most one edge per square nearby, however crowded that is.
     """
     parsed = parsed_points(points, id_col)
-    places = parsed.groupBy("plat", "plon").agg(F.min("id").alias("rep"))
-    same_place = parsed.join(places, ["plat", "plon"]).where(F.col("id") != F.col("rep")).select(
-        F.col("id").alias("hi"), F.col("rep").alias("lo")
-    )
+    side = 0.7 * _grid(link_m)[0]
+    square = [F.floor((F.col(c) + F.lit(90.0)) / F.lit(side)).alias(name) for c, name in (("plat", "_y"), ("plon", "_x"))]
+    squared = parsed.select("*", *square)
+    squared = squared.join(squared.groupBy("_y", "_x").agg(F.min("id").alias("rep")), ["_y", "_x"])
+    same_place = squared.where(F.col("id") != F.col("rep")).select(F.col("id").alias("hi"), F.col("rep").alias("lo"))
+    places = squared.select("rep", "plat", "plon").distinct()
     size, around = _grid(link_m)
     cells = broadcast_if_small(grid_index(places.select(F.col("rep").alias("id"), "plat", "plon"), link_m))
     probes = places.select(
@@ -224,9 +227,8 @@ def link_edges(points: DataFrame, link_m: float = 20.0, id_col: str = "number")
     )
     # Keep pairs whose exact arc is within the link distance.
     smaller = F.filter(near, lambda p: (p["id"] < F.col("rep")) & (_metres(p["a"]) <= F.lit(link_m)))
-    pairs = joined.select(F.col("rep").alias("hi"), F.explode(smaller).alias("_p")).select(
-        "hi", F.col("_p.id").alias("lo")
-    )
+    squares = F.array_distinct(F.transform(smaller, lambda p: p["id"]))
+    pairs = joined.select(F.col("rep").alias("hi"), F.explode(squares).alias("lo"))
     return pairs.unionByName(same_place).distinct()
 
 

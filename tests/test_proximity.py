@@ -122,3 +122,11 @@ def test_sections_of_the_survey_lookup(spark):
     for n, _, _ in pts:
         groups.setdefault(find(n), []).append(n)
     assert got == {n: min(g) for g in groups.values() for n in g}
+
+
+def test_crowded_yard_gives_few_edges(spark):
+    """A thousand positions within one link distance are connected without an edge per pair."""
+    rows = [(i, str(-22 + (i % 40) * 2e-6), str(119 + (i // 40) * 2e-6)) for i in range(1, 1001)]
+    points = spark.createDataFrame(rows, "number bigint, lat string, lon string")
+    assert proximity.link_edges(points, 20.0).count() < 2 * len(rows)
+    assert {r.section for r in proximity.track_sections(points, 20.0).collect()} == {1}
