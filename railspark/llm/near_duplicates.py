@@ -204,13 +204,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` with one document left of each group of near-duplicates.
+    """The rows of ``docs`` with one row left of each group of near-duplicates.
 
-    The one with the smallest ``doc_id`` stays, with all its columns. Of rows that repeat
-    its ``doc_id`` one stays.
+    The one with the smallest ``doc_id`` stays, with all its columns; one without a
+    ``doc_id`` stays only if no other row of the group has one. Rows are told apart by
+    their place, so different texts under one ``doc_id``, or under none, all stay. Of rows
+    without words that repeat a ``doc_id`` one stays.
     """
-    judged = materialize(near_duplicates(docs))
-    removed = judged.where("not kept").select("doc_id").distinct()
-    left = docs.join(removed, same(docs["doc_id"], removed["doc_id"]), "left_anti")
-    repeated = judged.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1")
-    return left if repeated.isEmpty() else left.dropDuplicates(["doc_id"])
+    # Written first, so that every later step sees the same row numbers.
+    rows = materialize(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")))
+    name = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("id"), "row")
+    judged = materialize(near_duplicates(rows.select(name.alias("doc_id"), F.col("doc.text").alias("text"))))
+    empty = judged.where("n_shingles = 0 and not doc_id.unnamed").select("doc_id.id", "doc_id.row")
+    first = empty.groupBy("id").agg(F.min("row").alias("first"))
+    repeated = empty.join(first, "id").where("row > first").select("row")
+    removed = judged.where("not kept").select("doc_id.row").unionByName(repeated)
+    return rows.join(removed, "row", "left_anti").select("doc.*")

@@ -101,6 +101,15 @@ def test_one_of_each_group_stays_also_of_repeated_rows(docs):
     assert left.count() == near.near_duplicates(docs).where("kept").count()
 
 
+def test_only_copies_leave_where_ids_are_missing_or_repeated(spark):
+    rng = random.Random(6)
+    a, b, c, d, e = (" ".join(_words(rng, 80)) for _ in range(5))
+    rows = [(None, a + " end"), (7, a), (None, b), (None, c), (8, d), (8, e), (8, d), (None, c), (None, ""), (None, None)]
+    left = near.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = [(7, a), (None, b), (None, c), (8, d), (8, e), (None, ""), (None, None)]
+    assert Counter(map(tuple, left)) == Counter(want)
+
+
 def test_repeats_equal_counting_every_string(docs, texts, monkeypatch):
     data = [(t or "").encode() for t in texts]
     seen = Counter(b[i : i + 200] for b in data for i in range(len(b) - 199))
