@@ -2,11 +2,11 @@
 
 Every document becomes its set of distinct five-word shingles. Documents with
 equal sets are one entry from there on, so thousands of copies cost one. Each
-entry gets ``TREES`` labels: sequences of minimum hashes, one sequence per tree.
+entry gets labels: sequences of minimum hashes, one sequence per tree.
 In a tree sorted by label, neighbours that share the first ``DEPTH`` hashes are
 candidates; linking each run of them to its smallest member gives families, the
-regions in which links can lie. Two sets at the link threshold share that prefix
-in at least one tree but for about 1 in 100,000.
+regions in which links can lie. There are as many trees as it takes for two sets
+at the link threshold to share that prefix in one of them but for 1 in 100,000.
 
 A family is checked on full sets. Small ones are checked in one task. A dense
 region is divided once more, into blocks of bounded size, and each pair of its
@@ -15,7 +15,9 @@ blocks is checked, so that memory is bounded and no link is lost. Only links tha
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +29,11 @@ from railspark.llm.hashing import mix, set_key, shingle_hashes, text_blocks, wor
 from railspark.operators.proximity import connected_roots
 from railspark.session import materialize
 
-TREES = 20
 DEPTH = 5
+MISSED = 1e-5
 LINK_PERCENT = 85
 BLOCK_SETS = 512
 BLOCK_SHINGLES = 1 << 20
-_MULTIPLIERS = mix(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64)) | np.uint64(1)
 _PLACES = mix(np.arange(101, 101 + DEPTH, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -44,23 +45,29 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
             yield np.unique(shingles[at[i] : at[i + 1]])
 
 
-def tree_labels(shingles: np.ndarray) -> np.ndarray:
+def tree_count(percent: int) -> int:
+    """Trees needed so that sets overlapping by ``percent`` are candidates but for a share of ``MISSED``."""
+    return math.ceil(math.log(MISSED) / math.log(1 - (min(percent, 99) / 100) ** DEPTH))
+
+
+def tree_labels(shingles: np.ndarray, trees: int) -> np.ndarray:
     """One number per tree for the first ``DEPTH`` minimum hashes of its label."""
-    least = np.full(TREES * DEPTH, np.iinfo(np.uint64).max, np.uint64)
+    multipliers = mix(np.arange(1, trees * DEPTH + 1, dtype=np.uint64)) | np.uint64(1)
+    least = np.full(trees * DEPTH, np.iinfo(np.uint64).max, np.uint64)
     for at in range(0, len(shingles), 4096):
         part = shingles[at : at + 4096]
-        least = np.minimum(least, (_MULTIPLIERS[:, None] * part).min(axis=1))
-    labels = (mix(least).reshape(TREES, DEPTH) * _PLACES).sum(axis=1, dtype=np.uint64)
-    return mix(labels + np.arange(TREES, dtype=np.uint64)).view(np.int64)
+        least = np.minimum(least, (multipliers[:, None] * part).min(axis=1))
+    labels = (mix(least).reshape(trees, DEPTH) * _PLACES).sum(axis=1, dtype=np.uint64)
+    return mix(labels + np.arange(trees, dtype=np.uint64)).view(np.int64)
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _describe(batches: Iterator[pa.RecordBatch], trees: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, keys, labels = [], [], []
         for shingles in shingle_sets(batch.column("text")):
             sizes.append(len(shingles))
             keys.append(set_key(shingles) if len(shingles) else None)
-            labels.append(tree_labels(shingles) if len(shingles) else None)
+            labels.append(tree_labels(shingles, trees) if len(shingles) else None)
         yield pa.record_batch(
             [
                 batch.column("doc_id"),
@@ -120,7 +127,7 @@ def _sets_at_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         )
 
 
-def linked(sets: list[np.ndarray], percent: int = LINK_PERCENT) -> np.ndarray:
+def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the index of the first set it is connected to by links; exact on full sets."""
     n = len(sets)
     sizes = np.array([len(s) for s in sets], np.int64)
@@ -150,12 +157,12 @@ def linked(sets: list[np.ndarray], percent: int = LINK_PERCENT) -> np.ndarray:
         root = least
 
 
-def _links(group: pa.Table) -> Iterator[pa.RecordBatch]:
+def _links(group: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
     rows = dict(zip(group["set_key"].to_pylist(), group["shingles"].to_pylist(), strict=True))
     names = sorted(rows)
     if len(names) < 2:
         return
-    root = linked([np.frombuffer(rows[name], np.uint64) for name in names])
+    root = linked([np.frombuffer(rows[name], np.uint64) for name in names], percent)
     moved = np.flatnonzero(root != np.arange(len(names)))
     yield pa.record_batch(
         [pa.array([names[i] for i in moved], pa.binary()), pa.array([names[root[i]] for i in moved], pa.binary())],
@@ -163,8 +170,8 @@ def _links(group: pa.Table) -> Iterator[pa.RecordBatch]:
     )
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Group documents whose shingle sets overlap by ``LINK_PERCENT`` percent or more.
+def near_duplicates(docs: DataFrame, percent: int = LINK_PERCENT) -> DataFrame:
+    """Group documents whose shingle sets overlap by ``percent`` percent or more.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns one
     row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest
@@ -176,7 +183,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     ``component_id`` is null and ``kept`` true.
     """
     described = materialize(docs.select("doc_id", "text").mapInArrow(
-        _describe, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, set_key binary, labels array<long>"
+        partial(_describe, trees=tree_count(percent)),
+        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, set_key binary, labels array<long>"
     ))
     entries = materialize(
         described.where("n_shingles > 0")
@@ -189,7 +197,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = texts.select("text", "set_key", "places").mapInArrow(
         _sets_at_places, "place long, set_key binary, shingles binary"
     )
-    links = by_group(sets, "place", _links, "hi binary, lo binary")
+    links = by_group(sets, "place", partial(_links, percent=percent), "hi binary, lo binary")
     roots = connected_roots(links).select(F.col("node").alias("set_key"), "root")
     whole = entries.select("set_key", "first_id").join(roots, "set_key", "left")
     whole = whole.select("set_key", "first_id", F.coalesce("root", "set_key").alias("root"))
@@ -203,8 +211,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
-def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` with one row left of each group of near-duplicates.
+def without_near_duplicates(docs: DataFrame, percent: int = LINK_PERCENT) -> DataFrame:
+    """The rows of ``docs`` with one row left of each group that ``near_duplicates`` finds at ``percent``.
 
     The one with the smallest ``doc_id`` stays, with all its columns; one without a
     ``doc_id`` stays only if no other row of the group has one. Rows are told apart by
@@ -214,7 +222,7 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     # Written first, so that every later step sees the same row numbers.
     rows = materialize(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")))
     name = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("id"), "row")
-    judged = materialize(near_duplicates(rows.select(name.alias("doc_id"), F.col("doc.text").alias("text"))))
+    judged = materialize(near_duplicates(rows.select(name.alias("doc_id"), F.col("doc.text").alias("text")), percent))
     empty = judged.where("n_shingles = 0 and not doc_id.unnamed").select("doc_id.id", "doc_id.row")
     first = empty.groupBy("id").agg(F.min("row").alias("first"))
     repeated = empty.join(first, "id").where("row > first").select("row")

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from railspark.llm import near_duplicates as near
 from railspark.llm import repeated_text
 from railspark.llm.decontamination import common_subsequence, leaked_items
@@ -110,6 +111,21 @@ def test_only_copies_leave_where_ids_are_missing_or_repeated(spark):
     assert Counter(map(tuple, left)) == Counter(want)
 
 
+def test_pipeline_links_documents_from_80_percent_overlap(spark):
+    rng = random.Random(7)
+    words = _words(rng, 204)
+    rows = []
+    for n, edits in enumerate((0, 4, 5)):  # overlaps of 180 / 220 and of 175 / 225 with the first
+        changed = list(words)
+        for at in range(edits):
+            changed[10 + 10 * at + n] = f"changed{n}"
+        rows.append((n, " ".join(changed)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.keep_one_of_each(spark, docs, "").collect()} == {0, 2}
+    assert near.without_near_duplicates(docs).count() == 3
+    assert (near.tree_count(85), near.tree_count(80)) == (20, 29)
+
+
 def test_repeats_equal_counting_every_string(docs, texts, monkeypatch):
     data = [(t or "").encode() for t in texts]
     seen = Counter(b[i : i + 200] for b in data for i in range(len(b) - 199))
