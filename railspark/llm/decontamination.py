@@ -9,6 +9,11 @@ cosine in that space. What comes close is then read word by word: the longest co
 subsequence must hold ``LEAST_SHARE`` of the item's words, and ``LEAST_ANSWER`` of those
 in its closing part, where a question's answer stands.
 
+Words around a copy can turn its window away from the item. So places are also read where
+an item's rare words gather: a copy may lack only so many words, and the others must be
+there. That finds every copy on up to ``SPREAD`` times the item's length, whatever stands
+beside it.
+
 The benchmark goes to every task, so it is taken in slices of at most ``SLICE_CHARS``;
 a larger one costs more passes, never more memory.
 """
@@ -34,6 +39,7 @@ LEAST_COSINE = 0.5
 LEAST_SHARE = 0.6
 LEAST_ANSWER = 0.5
 ANSWER_PART = 4
+SPREAD = 1.5
 SLICE_CHARS = 4_000_000
 
 
@@ -73,8 +79,54 @@ def _cells(first_word: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     return start, first
 
 
-def latent_terms(docs: DataFrame, items: Items) -> np.ndarray:
-    """A row of ``RANK`` numbers for each vocabulary word: its rarity times its latent directions."""
+@dataclass
+class RareWords:
+    """For each vocabulary word the items that have it among their rare words, and how many hits each item needs."""
+
+    first: np.ndarray
+    items: np.ndarray
+    hits: np.ndarray
+    reach: np.ndarray
+    words: list[frozenset]
+    least: np.ndarray
+
+    @classmethod
+    def of(cls, items: Items, rarity: np.ndarray) -> RareWords:
+        sizes = np.array([len(words) for words in items.words])
+        missing = np.floor((1 - LEAST_SHARE) * sizes + 1e-6).astype(np.int64)
+        hits = np.maximum((sizes - missing) // 4, 1)
+        pairs = []
+        for i, words in enumerate(items.words):
+            _, term = items.terms(words)
+            rare = np.unique(term[np.argsort(-rarity[term], kind="stable")[: missing[i] + hits[i]]])
+            pairs.append(rare * len(sizes) + i)
+        pairs = np.sort(np.concatenate(pairs))
+        first = np.searchsorted(pairs, np.arange(len(items.vocabulary) + 1) * len(sizes))
+        words = [frozenset(words.tolist()) for words in items.words]
+        least = np.array([len(each) for each in words]) - missing
+        return cls(first, pairs % len(sizes), hits, np.ceil(SPREAD * sizes).astype(np.int64), words, least)
+
+    def may_hold(self, item: int, passage: np.ndarray) -> bool:
+        """Whether the passage has so many of the item's distinct words that a copy can be in it."""
+        return len(self.words[item].intersection(passage.tolist())) >= self.least[item]
+
+    def gathered(self, at: np.ndarray, term: np.ndarray, first_word: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Yield (text, item, word) where enough of an item's rare words follow within its reach."""
+        n = self.first[term + 1] - self.first[term]
+        place = np.repeat(self.first[term] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        width = first_word[-1] + 1
+        found = np.sort(self.items[place] * width + np.repeat(at, n))
+        item, word = found // width, found % width
+        last = np.arange(len(found)) + self.hits[item] - 1
+        begin = np.flatnonzero(last < len(found))
+        begin = begin[found[last[begin]] - found[begin] < self.reach[item[begin]]]
+        text = np.searchsorted(first_word, word[begin], "right") - 1
+        within = word[last[begin]] < first_word[text + 1]
+        yield from zip(text[within].tolist(), item[begin][within].tolist(), word[begin][within].tolist(), strict=True)
+
+
+def latent_terms(docs: DataFrame, items: Items) -> tuple[np.ndarray, np.ndarray]:
+    """For each vocabulary word its rarity, and a row of ``RANK`` numbers: the rarity times its latent directions."""
     size = len(items.vocabulary)
     shared = docs.sparkSession.sparkContext.broadcast(items)
     names = [f"y{k}" for k in range(RANK)]
@@ -106,7 +158,7 @@ def latent_terms(docs: DataFrame, items: Items) -> np.ndarray:
     parts = docs.select("text").mapInArrow(sketch, "term long, n long, " + ", ".join(f"{y} double" for y in names))
     sums = parts.groupBy("term").agg(F.sum("n").alias("n"), *[F.sum(y).alias(y) for y in names]).toPandas()
     if sums.empty:
-        return np.zeros((size, RANK), np.float32)
+        return np.zeros(size), np.zeros((size, RANK), np.float32)
     sums = sums.sort_values("term")
     counts = sums["n"].to_numpy()
     rarity = np.log((1.0 + counts[-1]) / (1.0 + counts[:-1]))
@@ -114,7 +166,7 @@ def latent_terms(docs: DataFrame, items: Items) -> np.ndarray:
     directions, _ = np.linalg.qr(weight * sums[names].to_numpy()[:-1])
     latent = np.zeros((size, RANK), np.float32)
     latent[:, : directions.shape[1]] = weight * directions
-    return latent
+    return rarity, latent
 
 
 def common_subsequence(left: np.ndarray, right: np.ndarray) -> int:
@@ -141,6 +193,11 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-6)
 
 
+def _cosine(items: Items, latent: np.ndarray, item: np.ndarray, passage: np.ndarray) -> float:
+    left, right = _unit(np.array([latent[items.terms(words)[1]].sum(axis=0) for words in (item, passage)]))
+    return float(left @ right)
+
+
 def _segment_sums(table: np.ndarray, index: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """Sum the table's rows ``index`` from each edge to the next, for short segments."""
     lengths = np.diff(np.append(edges, len(index)))
@@ -151,10 +208,10 @@ def _segment_sums(table: np.ndarray, index: np.ndarray, edges: np.ndarray) -> np
     return sums
 
 
-def _near_items(items: Items, latent: np.ndarray, targets: dict, words: np.ndarray, first_word: np.ndarray):
+def _near_items(latent: np.ndarray, targets: dict, known: tuple, first_word: np.ndarray):
     """Yield (text, item, cosine, first word, window) for windows of the texts close to an item."""
     starts, first = _cells(first_word, CELL_WORDS)
-    at, term = items.terms(words)
+    at, term = known
     if not len(at):
         return
     sums = np.zeros((len(starts) + 1, latent.shape[1]), np.float64)
@@ -185,12 +242,13 @@ def _with_leaks_of(docs: DataFrame, benchmark: DataFrame, rows: list) -> DataFra
     items = Items.of(rows)
     if not len(items.vocabulary):
         return docs
-    latent = latent_terms(docs, items)
+    rarity, latent = latent_terms(docs, items)
+    rare = RareWords.of(items, rarity)
     targets = {}
     for size, which in _window_words(items).items():
         vectors = [latent[items.terms(items.words[i])[1]].sum(axis=0) for i in which]
         targets[size] = which, _unit(np.array(vectors, np.float32))
-    shared = docs.sparkSession.sparkContext.broadcast((items, latent, targets))
+    shared = docs.sparkSession.sparkContext.broadcast((items, latent, targets, rare))
     leak = pa.list_(
         pa.struct(
             [
@@ -202,17 +260,27 @@ def _with_leaks_of(docs: DataFrame, benchmark: DataFrame, rows: list) -> DataFra
     )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, latent, targets = shared.value
+        items, latent, targets, rare = shared.value
         for batch in batches:
             found: list[dict] = [{} for _ in range(batch.num_rows)]
             for start, _, data, offsets in text_blocks(batch.column("text")):
                 words, first_word = word_hashes(data, offsets)
-                for text, item, cosine, word, size in _near_items(items, latent, targets, words, first_word):
+                known = items.terms(words)
+                for text, item, cosine, word, size in _near_items(latent, targets, known, first_word):
                     lo = max(first_word[text], word - size // 2)
                     hi = min(first_word[text + 1], word + size + size // 2)
                     share = _confirmed(items.words[item], words[lo:hi])
                     if share and (share, cosine) > found[start + text].get(item, (0, 0)):
                         found[start + text][item] = share, cosine
+                for text, item, word in rare.gathered(*known, first_word):
+                    if found[start + text].get(item, (0, 0))[0] == 1:
+                        continue
+                    reach = rare.reach[item]
+                    lo, hi = max(first_word[text], word - reach), min(first_word[text + 1], word + reach)
+                    share = rare.may_hold(item, words[lo:hi]) and _confirmed(items.words[item], words[lo:hi])
+                    if share and share > found[start + text].get(item, (0, 0))[0]:
+                        near = words[max(lo, word - len(items.words[item]) // 2) : hi]
+                        found[start + text][item] = share, _cosine(items, latent, items.words[item], near)
             earlier = batch.column("leaks").to_pylist()
             leaks = [
                 old + [{"item_id": items.ids[i], "similarity": min(c, 1.0), "shared": s} for i, (s, c) in new.items()]

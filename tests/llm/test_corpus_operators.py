@@ -272,6 +272,19 @@ def test_leaks_also_when_reworded(spark):
     assert leaked_items(docs, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_beside_runs_of_a_repeated_word(spark):
+    rng = random.Random(9)
+    items = [" ".join(_words(rng, n)) for n in (5, 5, 9, 17, 17, 33, 33, 40)]
+    rows = [" ".join(_words(rng, 200)) for _ in range(40)]
+    for n, item in enumerate(items):
+        run = " ".join([max(items[n - 1].split(), key=len)] * 60)
+        rows.append(f"{rows[n]} {run} {item} {run} {rows[n + 8]}")
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.shared for r in leaked_items(docs, benchmark).collect()}
+    assert all(found.get((40 + n, n)) == 1 for n in range(len(items)))
+
+
 def test_common_subsequence_equals_the_table():
     rng = random.Random(1)
     for _ in range(50):
