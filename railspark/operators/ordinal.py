@@ -60,6 +60,18 @@ def number_rows(
     return numbered.select(seq, *[F.col(c) for c in df.columns])
 
 
+def number_in_groups(df: DataFrame, group: str, order_by: Sequence[str], position_col: str = "position") -> DataFrame:
+    """Add the 1-based position of each row among the rows of equal ``group``, in ``order_by`` order.
+
+    Built on :func:`number_rows`, so a group that holds a large share of all
+    rows is still spread over many tasks. Rows without a ``group`` are left out.
+    """
+    numbered = number_rows(df.where(F.col(group).isNotNull()), [group, *order_by], "_seq")
+    firsts = numbered.groupBy(group).agg(F.min("_seq").alias("_first"))
+    position = (F.col("_seq") - F.col("_first") + 1).alias(position_col)
+    return numbered.join(firsts, group).select(*df.columns, position)
+
+
 def sample_every_nth(numbered: DataFrame, n: int = 11, seq_col: str = "seq") -> DataFrame:
     """Rows whose ordinal is divisible by ``n``: the n-th, 2n-th, ... rows."""
     if n < 1:
