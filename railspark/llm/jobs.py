@@ -7,8 +7,10 @@ Each takes a session and the folder that holds ``documents``, ``benchmark`` and
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from railspark.llm.decontamination import leaked_items
+from railspark.llm.fill_in_middle import fill_in_middle, restored
 from railspark.llm.fingerprints import fingerprint_documents
 from railspark.llm.language import identify_languages
 from railspark.llm.near_duplicates import near_duplicates
@@ -18,7 +20,8 @@ from railspark.llm.personal_data import personal_data
 from railspark.llm.repeated_text import remove_repeats
 from railspark.llm.secret_scan import scan_secrets
 from railspark.llm.sharding import assign_shards
-from railspark.session import table
+from railspark.llm.token_files import read_token_files, write_token_files
+from railspark.session import table, work_path
 
 
 def personal_data_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,3 +72,25 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats elsewhere, and a digest of what is left without it."""
     return remove_repeats(table(spark, data_dir, "documents"))
+
+
+def token_files_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every document's token ids to compact files; return what reading them back gives.
+
+    ``start`` and ``n_tokens`` say where a document lies in the stream of all ids, and
+    ``ids_crc32`` is a checksum of its ids as little-endian unsigned 32-bit numbers.
+    """
+    path = work_path(spark, "token-files")
+    write_token_files(table(spark, data_dir, "documents"), path)
+    n_tokens = (F.octet_length("ids") / 4).cast("long")
+    return read_token_files(spark, path).select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def fill_in_middle_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle training text, as digests of it and of the text restored from it."""
+    made = fill_in_middle(table(spark, data_dir, "documents"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")).cast("binary"), 256).alias("restored_sha256"),
+    )
