@@ -30,19 +30,23 @@ END_ID = 0
 _WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
+def byte_letters() -> list[str]:
+    """How tokenizer files write each byte: as itself where it is printable, else as the next free character from 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [byte for byte in range(256) if byte not in printable]
+    return [chr(byte if byte in printable else 256 + others.index(byte)) for byte in range(256)]
+
+
 @cache
 def byte_level_encoding(path: str) -> tiktoken.Encoding:
     """Read a byte-level BPE file of the ``tokenizers`` library for the faster ``tiktoken``; ids are equal.
 
-    In that file's tokens every byte is written as one printable character: itself where
-    it is printable, else the next free character from 256 on. Ids follow merge order.
+    Ids follow merge order in that file.
     """
     with open(path, encoding="utf-8") as file:
         content = json.load(file)
     special = {token["content"]: token["id"] for token in content["added_tokens"]}
-    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    others = [byte for byte in range(256) if byte not in printable]
-    byte_of = {chr(b): b for b in printable} | {chr(256 + n): b for n, b in enumerate(others)}
+    byte_of = {letter: byte for byte, letter in enumerate(byte_letters())}
     vocabulary = content["model"]["vocab"].items()
     ranks = {bytes(byte_of[c] for c in token): number for token, number in vocabulary if token not in special}
     return tiktoken.Encoding(path, pat_str=_WORDS, mergeable_ranks=ranks, special_tokens=special)

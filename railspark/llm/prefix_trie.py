@@ -64,6 +64,8 @@ def conversation_paths(turns: DataFrame, conversations: DataFrame | None = None)
     )
     passed = materialize(steps.unionByName(roots), "paths")
     shared = passed.groupBy("depth", "a1", "b1").agg(F.min("conv_id").alias("node"), F.count(F.lit(1)).alias("n_convs"))
+    # From a written table the join can split nodes that very many conversations pass.
+    shared = materialize(shared, "shared")
     return materialize(passed.join(shared, ["depth", "a1", "b1"]).drop("a1", "b1"), "paths")
 
 

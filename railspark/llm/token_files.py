@@ -23,13 +23,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from railspark.llm.packing import byte_letters
 from railspark.session import materialize
 
 END_ID = 1
 BLOCK_IDS = 1 << 18
 LONGEST = 18
 STEP = 256
-_CACHED = 1 << 20
+_CACHED = 3 << 18
+_MARKS = ".,;:!?$%&*#"
+_LATIN_END = "\u0250"
+
+
+def _packed(ids: list[int]) -> bytes:
+    return b"".join([n.to_bytes(4, "little") for n in ids])
 
 
 class WordIds(dict):
@@ -41,18 +48,22 @@ class WordIds(dict):
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
+        self.merges = self.tokenizer.model
+        self.letters = dict(enumerate(byte_letters()))
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(word) > 1 and word[-1:] in b".,;:!?" and word[-2:-1].isalnum():
-            ids = self[word[:-1]] + self[word[-1:]]
-        elif word.isalpha() and not word.islower():
-            ids = self[word.lower()]
+        text = word.decode()
+        small, stem = text.lower(), text.rstrip(_MARKS)
+        if stem != text and (last := stem.lower()[-1:]).isalnum() and last < _LATIN_END:
+            # The tokenizer always cuts between a letter or digit and a mark.
+            ids = self[stem.encode()] + self[word[len(stem.encode()) :]]
+        elif small.isalpha() and max(small) < _LATIN_END:
+            # Of a word of Latin letters only the merges are left to do.
+            letters = small.encode().decode("latin-1").translate(self.letters)
+            ids = _packed([token.id for token in self.merges.tokenize(letters)])
         else:
-            found = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-            ids = np.array(found, "<u4").tobytes()
-        if len(word) < 64:
-            if len(self) >= _CACHED:
-                self.clear()
+            ids = _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        if len(word) < 64 and len(self) < _CACHED:
             self[word] = ids
         return ids
 

@@ -15,13 +15,14 @@ from railspark.session import work_path
 
 ODD = [
     None, "", "   ", "Don't  stop, O'Neil's\x0bcafé\x85ÄRGER　J̌ KK", "<|endoftext|> <|ENDOFTEXT|> a<|startoftext|>b", "x" * 5000,
-    " " * 100_000, "a.b,,c! 12.5% (é.) É.", "漢字かな \U0001f600\U0001f600! é ́x", "\x1c\x1d   Ωσς ΑΣ İı", "1234 5,678.9.", "...!? ,a ;B; C:",
+    " " * 100_000, "a.b,,c! 12.5% (é.) É.", "漢字かな \U0001f600\U0001f600! é \u0301x", "\x1c\x1d   Ωσς ΑΣ İı", "1234 5,678.9.", "...!? ,a ;B; C:",
+    "Éé.%%% ª². ŉſ. ÇA!? İ. ǅ. J\u030c. ß&&& x.\u0301 5é!\u0301 ŀ. ŒUVRE, ÿ* ²# É\u0301.",
 ]
 
 
 def _random_texts(n):
     rng = random.Random(3)
-    letters = "abcdeABCDE012.,;:!?'\"-éÉßΣ \t\n\r  "
+    letters = "abcdeABCDE012.,;:!?%&#'\"-éÉßΣ\u0301 \t\n\r  "
     return ["".join(rng.choice(letters) for _ in range(rng.randint(0, 300))) for _ in range(n)]
 
 
