@@ -21,6 +21,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from railspark.session import materialize
 
@@ -52,6 +53,20 @@ def byte_level_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(path, pat_str=_WORDS, mergeable_ranks=ranks, special_tokens=special)
 
 
+@cache
+def _library_tokenizer(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
+def token_ids(path: str, text: str) -> np.ndarray:
+    """The ids of ``text`` by the byte-level BPE file ``path``."""
+    try:
+        return byte_level_encoding(path).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        # Its pattern runs out of memory in some hundred thousand blanks or line breaks on end.
+        return np.array(_library_tokenizer(path).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -117,13 +132,11 @@ def plan_windows(counts: dict[int, int], size: int = WINDOW) -> list[tuple[int,
 
 def _pieces(path: str, size: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_level_encoding(path)
         numbered = [0] * (size + 1)
         for batch in batches:
             rows: list[tuple[int, int, int, int, int, int]] = []
             for i, text in enumerate(batch.column("text")):
-                ids = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all")
-                ids = np.append(ids, END_ID).astype("<u4")
+                ids = np.append(token_ids(path, text.as_py() or ""), END_ID).astype("<u4")
                 for start in range(0, len(ids), size):
                     piece = ids[start : start + size]
                     rows.append((i, start, len(piece), zlib.crc32(piece), len(ids), numbered[len(piece)]))

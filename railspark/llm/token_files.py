@@ -30,7 +30,7 @@ END_ID = 1
 BLOCK_IDS = 1 << 18
 LONGEST = 18
 STEP = 256
-_CACHED = 3 << 18
+_CACHED = 1 << 19
 _MARKS = ".,;:!?$%&*#"
 _LATIN_END = "\u0250"
 

@@ -185,6 +185,18 @@ def test_packing_round_trip(docs, texts):
     assert max(ends.values()) <= 1024 and sorted(ends) == list(range(len(ends)))
 
 
+def test_packing_survives_very_long_runs_of_one_character(spark):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    runs = [f"start{character * 1_000_000}end" for character in " \na7"]
+    rows = pack_documents(spark.createDataFrame(list(enumerate(runs)), "doc_id long, text string")).collect()
+    for n, text in enumerate(runs):
+        ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], "<u4")
+        pieces = {r.start: (r.length, r.ids_crc32) for r in rows if r.doc_id == n}
+        assert pieces == {at: (len(ids[at : at + 1024]), zlib.crc32(ids[at : at + 1024])) for at in range(0, len(ids), 1024)}
+
+
 def test_window_plan_equals_best_fit_decreasing_piece_by_piece():
     rng = random.Random(3)
     counts = Counter(rng.randint(1, 50) for _ in range(400))
