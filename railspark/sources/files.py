@@ -96,13 +96,14 @@ def scan_json_inferred(spark: SparkSession, folder: str, expected: list[str] | N
     """JSON lines of a folder as a table whose (nested) schema is inferred from the data.
 
     Numbers with leading zeros are accepted; a line that is not valid JSON
-    keeps its text in ``_corrupt_record``.  A key that occurs nowhere gives
+    keeps its text in ``_corrupt_record``.  Only empty lines are skipped, and
+    only a line feed ends a line.  A key that occurs nowhere gives
     no column unless it is named in ``expected``, which adds it as NULL.
     """
-    inferred = spark.read.options(**JSON_READ_OPTIONS).json(folder).schema
+    inferred = spark.read.options(**JSON_READ_OPTIONS, lineSep="\n").json(folder).schema
     line = F.col("value")
     fields = [field for field in inferred.fields if field.name != CORRUPT_COLUMN]
-    read = spark.read.text(folder).where(F.trim(line) != "").select(
+    read = spark.read.text(folder, lineSep="\n").where(line != "").select(
         line, is_one_document(line).alias("_valid"), F.from_json(line, StructType(fields), JSON_READ_OPTIONS).alias("_doc")
     )
     df = read.select(

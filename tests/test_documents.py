@@ -91,3 +91,46 @@ def test_parse_documents_matches_line_by_line_reading(spark, scale):
     want = {(r.file_name, r.line_no): _model(r.line) for r in lines if r.line != ""}
     got = {(r.file_name, r.line_no): tuple(r)[2:] for r in jobs.parsed_feed_lines(spark, data_dir).collect()}
     assert got == want
+
+# Lines made up for the test.
+VALID = ['{"iSegment":2}', ' {"iSegment":02} ', '{"iSegment":-005}\r', "{}", '{"a":[1,{"b":null}],"c":true}', '{"a":1,"a":"2"}', '{"":3}']
+INVALID = [
+    '{"iSegment":2}]', '{"iSegment":2}] xyz', "{'iSegment':2}", '{"iSegment":NaN}', '{"iSegment":Infinity}', '{"a":1', '{"a":1}}',
+    '{"a":1},{"a":2}', '{"a":1}{"b":2}', '{"a":1} //c', '{"a":1}]}, {"d":[{"a":1}', '{a:1}', '{"a":1,}', '{"a":+1}', "[1]", "1", '"x"',
+    "null", " ", "\r",
+]
+
+
+def test_a_document_is_one_valid_object(spark, tmp_path):
+    from railspark.sources.files import scan_json_inferred
+
+    lines = spark.createDataFrame([("f", n, line) for n, line in enumerate(VALID + INVALID + [""])], "file_name string, line_no int, line string")
+    parsed = {r.line_no: r.corrupt for r in parse_documents(lines).collect()}
+    assert parsed == dict(enumerate([None] * len(VALID) + INVALID))
+    # A table cannot hold a column twice.
+    valid = [line for line in VALID if line.count('"a"') < 2]
+    (tmp_path / "lines.json").write_bytes("\n".join([*valid, "", *INVALID, ""]).encode())
+    scanned = scan_json_inferred(spark, str(tmp_path)).select("_corrupt_record").collect()
+    assert [r[0] for r in scanned] == [None] * len(valid) + INVALID
+
+
+def test_all_fields_of_a_document(spark):
+    from railspark.functions.documents import document_fields
+
+    cases = {
+        '{"Note":1,"note":"12","q":"a\\"\\\\","n":-005.50,"t":true,"z":null,"l":["x",{"k":1,"k":2}],"o":{"p":"q"}}': {
+            "Note": (None, 1.0), "note": ("12", None), "q": ('a"\\', None), "n": (None, -5.5), "t": (None, None),
+            "z": (None, None), "l": (None, None), "o": (None, None),
+        },
+        '{"a":1,"b":"x","a":"\\u00e9","a":"","b":2}': {"a": ("", None), "b": (None, 2.0)},
+        '{"":"","big":1e400,"s":"1e400","long":"' + '\\"x' * 20_000 + '"}': {
+            "": ("", None), "big": (None, float("inf")), "s": ("1e400", None), "long": ('"x' * 20_000, None),
+        },
+        "{}": {},
+        '{"a":1}]': None,
+        "": None,
+    }
+    lines = spark.createDataFrame(list(enumerate(cases)), "n int, line string")
+    found = {r.n: r.fields for r in lines.select("n", document_fields(F.col("line")).alias("fields")).collect()}
+    for n, want in enumerate(cases.values()):
+        assert (found[n] and {key: tuple(value) for key, value in found[n].items()}) == want or found[n] == want
