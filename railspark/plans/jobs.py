@@ -21,6 +21,7 @@ from railspark.functions.documents import parse_documents, serialize_documents
 from railspark.functions.geo import with_geocode
 from railspark.operators import (
     columnar,
+    environment,
     feed,
     layout,
     location,
@@ -609,3 +610,13 @@ def health_of_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per car and measure: missing, unusable and stuck values."""
     rows = export_readings(spark, data_dir).select("source_file", "line_no", *maintenance.MEASURES)
     return maintenance.sensor_health(quality.dedupe_lines(rows))
+
+
+def cars_by_ride(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per car: how hard it bounces, and how hard other cars do over the same track."""
+    return maintenance.rough_riding_cars(_placed_with(spark, data_dir, "max_bounce"))
+
+
+def readings_with_environment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading with the temperature and humidity measured last before it on its run."""
+    return environment.environment_at_readings(numbered_readings(spark, data_dir, "somat_time", "kmh"))

@@ -618,3 +618,30 @@ SELECT n.car, n.m AS measure, count(*)::BIGINT AS readings, count(*) FILTER (v I
        count(*) FILTER (v IS NOT NULL AND x IS NULL)::BIGINT AS unusable, coalesce(any_value(stuck), 0)::BIGINT AS stuck
 FROM n LEFT JOIN longest l ON n.car = l.car AND n.m = l.m GROUP BY 1, 2
 """
+
+# rough_riding_cars: each reading against the mean of all other cars on its track and km.
+ROUGH_RIDING_CARS_SQL = f"""
+WITH used AS (
+  SELECT * FROM (
+    SELECT {_CAR} AS car, trackname AS t, floor({_finite('trackkm')}) AS km, {_finite('max_bounce')} AS b FROM ({_PLACED_LINES})
+  ) WHERE km IS NOT NULL AND b IS NOT NULL
+), cars AS (SELECT car, t, km, count(*) AS n, sum(b) AS s FROM used GROUP BY ALL),
+others AS (
+  SELECT a.car, a.t, a.km, sum(o.s) / sum(o.n) AS mean
+  FROM cars a JOIN cars o ON a.t IS NOT DISTINCT FROM o.t AND a.km = o.km AND a.car <> o.car GROUP BY ALL
+)
+SELECT u.car, count(*)::BIGINT AS readings, count(mean)::BIGINT AS compared,
+       avg(b) FILTER (mean IS NOT NULL) AS own_bounce, avg(mean) AS others_bounce
+FROM used u LEFT JOIN others o ON u.car = o.car AND u.t IS NOT DISTINCT FROM o.t AND u.km = o.km GROUP BY u.car
+"""
+
+# environment_at_reading: the record with the greatest (time, seq) up to a reading's time.
+ENVIRONMENT_AT_READING_SQL = f"""
+WITH r AS (SELECT seq, source_file, somat_time, kmh, {_finite('somat_time')} AS t FROM {_NUMBERED}),
+taken AS (
+  SELECT r.seq AS reading, max({{'t': e.t, 'seq': e.seq}}) AS e
+  FROM r JOIN r e ON e.seq % 11 = 0 AND e.source_file = r.source_file AND e.t <= r.t GROUP BY r.seq
+), env AS (SELECT seq, {_TEMPERATURE} AS temperature, {_HUMIDITY} AS humidity FROM r)
+SELECT r.seq, r.source_file, r.somat_time AS somattime, r.kmh, e.seq AS env_seq, r.t - e.t AS age_seconds, temperature, humidity
+FROM r LEFT JOIN taken ON reading = r.seq LEFT JOIN env ON env.seq = e.seq
+"""

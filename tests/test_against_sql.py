@@ -69,6 +69,8 @@ PAIRS = [
     (jobs.passages_of_runs, r.TRACK_PASSAGES_SQL),
     (jobs.daily_mileage_of_cars, r.CAR_DAILY_MILEAGE_SQL),
     (jobs.health_of_sensors, r.SENSOR_HEALTH_SQL),
+    (jobs.cars_by_ride, r.ROUGH_RIDING_CARS_SQL),
+    (jobs.readings_with_environment, r.ENVIRONMENT_AT_READING_SQL),
 ]
 
 

@@ -45,3 +45,25 @@ def test_one_file_reaches_many_tasks(spark, monkeypatch):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(held) >= 6 and max(held) < 8_000
+
+
+@pytest.mark.parametrize("rows", [1, 3, 50])
+def test_environment_does_not_depend_on_segments(spark, odd_dir, monkeypatch, rows):
+    from railspark.operators import environment
+
+    monkeypatch.setattr(environment, "SEGMENT_ROWS", rows)
+    ok, report = compare(jobs.readings_with_environment(spark, odd_dir), odd_dir, sql_statements.ENVIRONMENT_AT_READING_SQL)
+    assert ok, report
+
+
+def test_limits_of_any_length(spark):
+    limits = [(1, "A", "0", "5000", "80"), (2, "A", "10.5", "10.6", "40"), (3, "A", "10.55", "12.5", "40"), (4, "A", "7", "7", "1"),
+              (5, "A", "-3.5", "-1", "20"), (6, "A", "9", "x", "1"), (7, "B", "0", "1", "10"), (8, "A", "1e12", "1e13", "5")]
+    posts = [("A", km) for km in ("0", "10.5", "10.56", "10.6", "12.5", "4999.9", "5000", "-2", "7", "2e12", "?", None)] + [(None, "0")]
+    found = maintenance.judging_limits(
+        spark.createDataFrame(posts, "trackname string, trackkm string"),
+        spark.createDataFrame(limits, "limit_no bigint, track_name string, from_km string, to_km string, max_kmh string"),
+    )
+    assert {r.trackkm: r.limit_no for r in found.collect()} == {
+        "0": 1, "10.5": 2, "10.56": 2, "10.6": 3, "12.5": 1, "4999.9": 1, "-2": 5, "7": 1, "2e12": 8,
+    }
