@@ -32,9 +32,10 @@ from railspark.operators import (
     proximity,
     quality,
     records,
+    repair,
     sizing,
 )
-from railspark.session import table, work_path
+from railspark.session import materialize, table, work_path
 from railspark.sinks import conversions
 from railspark.sinks.collections import append_batches, scan_collection
 from railspark.sources.files import read_batch_files, read_in_file_order
@@ -620,3 +621,13 @@ def cars_by_ride(spark: SparkSession, data_dir: str) -> DataFrame:
 def readings_with_environment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with the temperature and humidity measured last before it on its run."""
     return environment.environment_at_readings(numbered_readings(spark, data_dir, "somat_time", "kmh"))
+
+
+def repaired_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all readings with lost positions filled in; return those that had no good position."""
+    rows = export_readings(spark, data_dir).select("source_file", "line_no", "latitude", "longitude", "somat_time")
+    stored = materialize(repair.repaired_readings(rows, track_points(spark, data_dir)), "repaired-readings")
+    return stored.where("position <> 'good'").select(
+        "source_file", "line_no", F.col("lat").alias("latitude"), F.col("lon").alias("longitude"),
+        "gap_seconds", "geocode", "trackkm", "trackname",
+    )

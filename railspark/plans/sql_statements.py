@@ -645,3 +645,30 @@ taken AS (
 SELECT r.seq, r.source_file, r.somat_time AS somattime, r.kmh, e.seq AS env_seq, r.t - e.t AS age_seconds, temperature, humidity
 FROM r LEFT JOIN taken ON reading = r.seq LEFT JOIN env ON env.seq = e.seq
 """
+
+# repair_positions: readings without a good position, between the good and timed ones next to them.
+_POSITIONS = f"""(
+  SELECT *, {_finite('somat_time')} AS t, {_lat('latitude')} AS la, {_lon('longitude')} AS lo,
+         coalesce(la IS NOT NULL AND lo IS NOT NULL AND NOT (la = 0 AND lo = 0), false) AS good
+  FROM {_DEDUPED_READINGS}
+)"""
+_FILLED = f"""(
+  SELECT source_file, line_no, a.la + (b.la - a.la) * ((t - a.t) / (b.t - a.t)) AS lat2,
+         a.lo + (b.lo - a.lo) * ((t - a.t) / (b.t - a.t)) AS lon2, b.t - a.t AS gap_seconds
+  FROM (
+    SELECT x.source_file, x.line_no, x.t,
+           (SELECT max({{'n': y.line_no, 't': y.t, 'la': y.la, 'lo': y.lo}}) FROM {_POSITIONS} y
+            WHERE y.source_file = x.source_file AND y.line_no < x.line_no AND y.good AND y.t IS NOT NULL) AS a,
+           (SELECT min({{'n': y.line_no, 't': y.t, 'la': y.la, 'lo': y.lo}}) FROM {_POSITIONS} y
+            WHERE y.source_file = x.source_file AND y.line_no > x.line_no AND y.good AND y.t IS NOT NULL) AS b
+    FROM {_POSITIONS} x WHERE NOT x.good
+  ) WHERE a.t < b.t AND t BETWEEN a.t AND b.t
+)"""
+REPAIR_POSITIONS_SQL = f"""
+SELECT p.source_file, p.line_no, f.lat2 AS latitude, f.lon2 AS longitude, f.gap_seconds, q.geocode, q.trackkm, q.trackname
+FROM {_POSITIONS} p
+LEFT JOIN {_FILLED} f ON p.source_file = f.source_file AND p.line_no = f.line_no
+LEFT JOIN ({_placement(f"(SELECT source_file, line_no, row_number() OVER () AS _rid, lat2::VARCHAR AS latitude, lon2::VARCHAR AS longitude FROM {_FILLED})", "_rid")}) q
+  ON p.source_file = q.source_file AND p.line_no = q.line_no
+WHERE NOT p.good
+"""

@@ -71,6 +71,7 @@ PAIRS = [
     (jobs.health_of_sensors, r.SENSOR_HEALTH_SQL),
     (jobs.cars_by_ride, r.ROUGH_RIDING_CARS_SQL),
     (jobs.readings_with_environment, r.ENVIRONMENT_AT_READING_SQL),
+    (jobs.repaired_positions, r.REPAIR_POSITIONS_SQL),
 ]
 
 

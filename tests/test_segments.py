@@ -56,6 +56,15 @@ def test_environment_does_not_depend_on_segments(spark, odd_dir, monkeypatch, ro
     assert ok, report
 
 
+@pytest.mark.parametrize("lines", [1, 5, 60])
+def test_repairs_do_not_depend_on_segments(spark, odd_dir, monkeypatch, lines):
+    from railspark.operators import repair
+
+    monkeypatch.setattr(repair, "SEGMENT_LINES", lines)
+    ok, report = compare(jobs.repaired_positions(spark, odd_dir), odd_dir, sql_statements.REPAIR_POSITIONS_SQL)
+    assert ok, report
+
+
 def test_limits_of_any_length(spark):
     limits = [(1, "A", "0", "5000", "80"), (2, "A", "10.5", "10.6", "40"), (3, "A", "10.55", "12.5", "40"), (4, "A", "7", "7", "1"),
               (5, "A", "-3.5", "-1", "20"), (6, "A", "9", "x", "1"), (7, "B", "0", "1", "10"), (8, "A", "1e12", "1e13", "5")]
