@@ -402,26 +402,26 @@ SELECT source_file, count(DISTINCT line_no)::BIGINT AS lines,
 FROM {_READINGS} GROUP BY source_file
 """
 
-_PLACED_LINES = _placement(f"(SELECT row_number() OVER () AS _rid, * FROM {_DEDUPED_READINGS})", "_rid")
+PLACED_LINES = _placement(f"(SELECT row_number() OVER () AS _rid, * FROM {_DEDUPED_READINGS})", "_rid")
 
 # track_reading_profile: per track, readings, cells, mean speed, peak |latacc|.
 TRACK_READING_PROFILE_SQL = f"""
 SELECT trackname, count(*)::BIGINT AS readings, count(DISTINCT geocode)::BIGINT AS cells,
        avg({_finite('kmh')}) AS mean_kmh, max(abs({_finite('latacc')})) AS max_abs_latacc
-FROM ({_PLACED_LINES}) WHERE trackname IS NOT NULL GROUP BY trackname
+FROM ({PLACED_LINES}) WHERE trackname IS NOT NULL GROUP BY trackname
 """
 
 # track_km_speed_profile: per track and whole km of the matched point.
 TRACK_KM_SPEED_PROFILE_SQL = f"""
 SELECT trackname, floor({_finite('trackkm')})::BIGINT AS km, count(*)::BIGINT AS readings,
        avg({_finite('kmh')}) AS mean_kmh, max({_finite('kmh')}) AS max_kmh
-FROM ({_PLACED_LINES}) WHERE trackname IS NOT NULL GROUP BY 1, 2
+FROM ({PLACED_LINES}) WHERE trackname IS NOT NULL GROUP BY 1, 2
 """
 
 # unmatched_cell_hotspots: the 100 cells with most located but unmatched readings.
 UNMATCHED_CELL_HOTSPOTS_SQL = f"""
 SELECT row_number() OVER (ORDER BY readings DESC, geocode)::INTEGER AS place, geocode, readings FROM (
-  SELECT geocode, count(*)::BIGINT AS readings FROM ({_PLACED_LINES})
+  SELECT geocode, count(*)::BIGINT AS readings FROM ({PLACED_LINES})
   WHERE geocode IS NOT NULL AND trackname IS NULL GROUP BY geocode
 ) ORDER BY readings DESC, geocode LIMIT 100
 """
@@ -482,7 +482,7 @@ TRACK_KM_DRIFT_SQL = f"""
 SELECT trackname, km, count(*)::BIGINT AS readings, avg(drift) AS mean_drift_km, max(abs(drift)) AS max_abs_drift_km
 FROM (
   SELECT trackname, floor({_finite('trackkm')})::BIGINT AS km, {_finite('track_km')} - {_finite('trackkm')} AS drift
-  FROM ({_PLACED_LINES}) WHERE trackname IS NOT NULL AND track_name = trackname
+  FROM ({PLACED_LINES}) WHERE trackname IS NOT NULL AND track_name = trackname
 ) WHERE drift IS NOT NULL
 GROUP BY trackname, km
 """
@@ -509,7 +509,7 @@ FROM f JOIN firsts USING (content) WHERE f.file_name <> firsts.first_file
 DEPOT_DWELL_SQL = f"""
 WITH p AS (
   SELECT source_file, line_no, {_finite('somat_time')} AS t
-  FROM ({_PLACED_LINES}) WHERE trackname = 'DPOT'
+  FROM ({PLACED_LINES}) WHERE trackname = 'DPOT'
 )
 SELECT a.source_file, split_part(a.source_file, '_', 2) AS car, count(*)::BIGINT AS depot_readings,
        coalesce(sum(b.t - a.t), 0.0) AS dwell_seconds
@@ -534,7 +534,7 @@ FROM ({_BULK}) c JOIN {_TRACK_DOCS} t ON c.geocode = t.geocode
 SPEED_COMPLIANCE_SQL = f"""
 WITH p AS (
   SELECT row_number() OVER () AS rid, trackname, {_finite('trackkm')} AS km, {_finite('kmh')} AS v
-  FROM ({_PLACED_LINES}) WHERE trackname IS NOT NULL
+  FROM ({PLACED_LINES}) WHERE trackname IS NOT NULL
 ), l AS (
   SELECT limit_no, track_name, {_finite('from_km')} AS a, {_finite('to_km')} AS b, {_finite('max_kmh')} AS top FROM speed_limits
 ), judged AS (
@@ -551,7 +551,7 @@ FROM speed_limits s LEFT JOIN judged j ON s.limit_no = j.limit_no GROUP BY 1, 2
 ROUGH_TRACK_SECTIONS_SQL = f"""
 WITH p AS (
   SELECT source_file, trackname, {_finite('trackkm')} AS k, {_finite('kmh')} AS x, {_finite('max_bounce')} AS y
-  FROM ({_PLACED_LINES}) WHERE trackname IS NOT NULL
+  FROM ({PLACED_LINES}) WHERE trackname IS NOT NULL
 ), used AS (SELECT * FROM p WHERE k IS NOT NULL AND x IS NOT NULL AND y IS NOT NULL),
 lines AS (
   SELECT trackname AS t, avg(y) AS my, avg(x) AS mx,
@@ -569,7 +569,7 @@ WITH p AS (
   SELECT source_file, line_no, trackname, {_finite('trackkm')} AS km, {_finite('somat_time')} AS t,
          row_number() OVER (PARTITION BY source_file ORDER BY line_no)
            - row_number() OVER (PARTITION BY source_file, trackname ORDER BY line_no) AS island
-  FROM ({_PLACED_LINES}) WHERE trackname IS NOT NULL
+  FROM ({PLACED_LINES}) WHERE trackname IS NOT NULL
 ), g AS (
   SELECT source_file, trackname, min(line_no) AS a, max(line_no) AS b, count(*)::BIGINT AS readings
   FROM p GROUP BY source_file, trackname, island
@@ -623,7 +623,7 @@ FROM n LEFT JOIN longest l ON n.car = l.car AND n.m = l.m GROUP BY 1, 2
 ROUGH_RIDING_CARS_SQL = f"""
 WITH used AS (
   SELECT * FROM (
-    SELECT {_CAR} AS car, trackname AS t, floor({_finite('trackkm')}) AS km, {_finite('max_bounce')} AS b FROM ({_PLACED_LINES})
+    SELECT {_CAR} AS car, trackname AS t, floor({_finite('trackkm')}) AS km, {_finite('max_bounce')} AS b FROM ({PLACED_LINES})
   ) WHERE km IS NOT NULL AND b IS NOT NULL
 ), cars AS (SELECT car, t, km, count(*) AS n, sum(b) AS s FROM used GROUP BY ALL),
 others AS (
