@@ -67,11 +67,11 @@ def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tu
         first = end
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash every word of a block; return the hashes and each text's first word index (one more at the end).
+def word_places(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The start and end byte of every word of a block, and each text's first word index (one more at the end).
 
     Words are runs of bytes other than space, tab, line feed, vertical tab, form
-    feed and carriage return; A-Z count as a-z. Words never cross texts.
+    feed and carriage return. They never cross texts.
     """
     n = len(data)
     inside = np.zeros(n + 2, bool)
@@ -84,7 +84,13 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     if len(cuts):
         edges = np.sort(np.concatenate([edges, cuts, cuts]))
     starts, ends = edges[0::2], edges[1::2]
-    first_word = np.searchsorted(starts, offsets)
+    return starts, ends, np.searchsorted(starts, offsets)
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash every word of a block, A-Z as a-z; return the hashes and each text's first word index."""
+    n = len(data)
+    starts, ends, first_word = word_places(data, offsets)
     if not len(starts):
         return np.zeros(0, np.uint64), first_word
     hashes = np.zeros(len(starts), np.uint64)

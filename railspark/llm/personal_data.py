@@ -1,9 +1,11 @@
 """Find personal data: fixed patterns, and identifiers learned from the words around them.
 
 Addresses, numbers and cards that a pattern proves are the seeds. The words next to them
-become contexts, and a graph links every context with every number-like string seen in it.
+become contexts, and a graph links every context with every possible identifier seen in it:
+strings of digits, words of letters and digits, handles and addresses that are spelled out.
 Round by round, contexts that hold almost only known entities of one kind become trusted,
-and strings that stand in trusted contexts become known entities of that kind.
+and strings that stand in trusted contexts become known entities of that kind, until a
+round finds nothing new. Strings with letters can only become addresses, others only numbers.
 
 Everything is built from Spark's own functions. Texts are read once; what is kept of them
 is the matches with a few characters on either side.
@@ -11,13 +13,14 @@ is the matches with a few characters on either side.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railspark.session import materialize
 
 KINDS = ("email", "ip", "card", "phone")
-ROUNDS = 3
 LEAST_SEEDS = 3
 TRUSTED = 0.8
 KNOWN = 0.9
@@ -25,12 +28,19 @@ KNOWN = 0.9
 # Possessive forms of the plain patterns: they match the same spans, but in one pass
 # also over very long runs of matching characters.
 _MAILBOX = "[A-Za-z0-9._%+-]"
+_SPELLED = r"(?:\x20{0}\x20|\x20?[\[({{]\x20?{0}\x20?[\])}}]\x20?)"
+_IDENTIFIERS = (
+    rf"(?<!{_MAILBOX}){_MAILBOX}++{_SPELLED.format('at')}[A-Za-z0-9-]++(?:{_SPELLED.format('dot')}[A-Za-z0-9-]++){{1,8}}+",
+    r"(?<![A-Za-z0-9])[0-9(][0-9().\x20/-]{4,38}[0-9](?![A-Za-z0-9])",
+    r"(?<![A-Za-z0-9._@-])(?:[A-Za-z]++[._-]?+[0-9]|[0-9]++[A-Za-z])[A-Za-z0-9]*+(?![._-]?[A-Za-z0-9@])",
+    r"(?<![A-Za-z0-9._%+@-])@[A-Za-z0-9_]++(?![.@])",
+)
 _PATTERNS = {
     "email": rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?+[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "other": r"(?<![A-Za-z0-9])[0-9(][0-9().\x20/-]{4,38}[0-9](?![A-Za-z0-9])",
+    "other": "|".join(_IDENTIFIERS),
 }
 _NEEDED = {"email": "@", "phone": "+"}
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
@@ -53,7 +63,7 @@ def _matches(kind: str) -> Column:
             part["found"].alias("found"),
         ),
     )
-    needed = F.contains("text", F.lit(_NEEDED[kind])) if kind in _NEEDED else F.col("text").rlike("[0-9]")
+    needed = F.contains("text", F.lit(_NEEDED[kind])) if kind in _NEEDED else F.col("text").rlike("[0-9@]|dot")
     return F.when(needed, described)
 
 
@@ -118,7 +128,7 @@ def learn_entities(found: DataFrame) -> DataFrame:
     """
     seen = materialize(found.select("found", F.explode("contexts").alias("context")).distinct())
     known = materialize(found.where("valid").groupBy("found").agg(F.min("kind").alias("kind")).withColumn("round", F.lit(0)))
-    for number in range(1, ROUNDS + 1):
+    for number in count(1):
         linked = seen.join(known, "found", "left")
         held = linked.groupBy("context", "kind").agg(F.count(F.lit(1)).alias("n"))
         total = held.groupBy("context").agg(F.sum("n").alias("all"), F.max_by("kind", F.when(F.col("kind").isNotNull(), F.col("n"))).alias("kind"),
@@ -126,6 +136,7 @@ def learn_entities(found: DataFrame) -> DataFrame:
         trust = (F.col("n") / (F.col("all") + 1)).alias("trust")
         trusted = total.where(F.col("n") >= LEAST_SEEDS).select("context", "kind", trust).where(F.col("trust") >= TRUSTED)
         unknown = linked.where("kind is null").select("found", "context").join(trusted, "context")
+        unknown = unknown.where(F.col("found").rlike("[A-Za-z]") == (F.col("kind") == "email"))
         doubt = F.exp(F.sum(F.log(1 - F.col("trust"))))
         scored = unknown.groupBy("found", "kind").agg((1 - doubt).alias("score")).where(F.col("score") >= KNOWN)
         new = scored.groupBy("found").agg(F.max_by("kind", F.struct("score", "kind")).alias("kind")).withColumn("round", F.lit(number))

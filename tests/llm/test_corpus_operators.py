@@ -7,6 +7,7 @@ import re
 import struct
 import zlib
 from collections import Counter
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
@@ -23,7 +24,7 @@ from railspark.llm.packing import pack_documents, plan_windows
 from railspark.llm.page_text import main_text
 from railspark.llm.personal_data import personal_data
 from railspark.llm.repeated_text import remove_repeats
-from railspark.llm.secret_scan import scan_secrets, without_secrets
+from railspark.llm.secret_scan import ChainField, scan_secrets, without_secrets
 from railspark.llm.sharding import assign_shards, fill_table
 
 SCHEMA = "doc_id long, text string, lang string, row string"
@@ -258,6 +259,58 @@ def test_personal_data_learns_identifiers_from_their_contexts(spark):
     assert found[99] == "phone:18:30" and found[100] == ""
 
 
+def test_personal_data_learns_addresses_without_digits(spark):
+    # Made-up addresses: sixty real ones teach the context of those that are spelled out.
+    rows = [(n, f"please write to user{chr(97 + n % 26)}{n}@mail.example today") for n in range(60)]
+    rows += [(70, "please write to jane at host dot org today"), (71, "please write to joe (at) host (dot) org today"), (72, "please write to @jane_doe today"),
+             (73, "we looked at the dot on a map"), (74, "the road is 555 010 8888 long"), (75, "type b12 is sold out")]
+    found = {r.doc_id: r.spans for r in personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [found[n] for n in range(70, 76)] == ["email:16:36", "email:16:39", "email:16:25", "", "", ""]
+
+
+def test_personal_data_is_learned_until_nothing_new_is_found(spark):
+    # Made-up numbers: each phrase is taught by numbers that the phrase before it has made known.
+    sizes, steps = [22_000, 2_100, 200, 19, 1], ["call", "ring", "dial", "phone", "reach"]
+    rows = [f"call us +1 555 {n:07d} call" for n in range(sizes[0])]
+    for k in range(1, len(steps)):
+        rows += [f"{step} us 555 {k}{n:05d} {step}" for n in range(sizes[k]) for step in (steps[k - 1], steps[k])]
+    found = personal_data(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"))
+    assert found.where("spans like 'phone:%'").count() == len(rows)
+
+
+def test_secrets_without_digits_are_found_by_their_context(spark):
+    # Made-up credentials and filler.
+    rng = random.Random(5)
+    words = "the river stone house walks green over under table light moves page garden winter".split()
+
+    def filler(n):
+        return " ".join(rng.choices(words, k=n))
+
+    rows = [(n, f"{filler(20)} login with passphrase {rng.getrandbits(128):032x} {filler(20)}") for n in range(300)]
+    rows += [(n, filler(60)) for n in range(300, 800)]
+    hidden = f"é {filler(90)} login with passphrase "
+    rows += [(900, hidden + "CorrectHorseBattery " + filler(4)), (901, hidden + "CorrectHorseBattery " + filler(4)), (902, None), (903, " \n")]
+    found = {r.doc_id: r.spans for r in scan_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[900] == found[901] == f"learned:{len(hidden)}:{len(hidden) + 19}"
+    assert found[902] == found[903] == "" and not any("learned" in found[n] for n in range(800))
+
+
+def test_best_tags_equal_trying_all():
+    rng = np.random.default_rng(3)
+    for _ in range(400):
+        field = ChainField()
+        field.follow = rng.normal(0, 2, (3, 3))
+        scores = rng.normal(0, 4, (int(rng.integers(1, 7)), 3)) + [rng.choice([0, 6]), 0, 0]
+
+        def total(tags, scores=scores, follow=field.follow):
+            if tags[0] == 2 or (0, 2) in pairwise(tags):
+                return -np.inf  # nothing continues a secret that has not begun
+            return scores[range(len(tags)), tags].sum() + sum(follow[pair] for pair in pairwise(tags))
+
+        best = max(map(total, product(range(3), repeat=len(scores))))
+        assert abs(total(tuple(field.best(scores).tolist())) - best) < 1e-9
+
+
 def test_secrets_found_and_hidden(spark):
     # Made-up credentials.
     rows = [(n, f'setup token = "k{n:02d}Zq8Lw3Xv9Pt5{n:02d}" then go on to page {n}') for n in range(40)]
