@@ -46,3 +46,28 @@ def test_one_file_per_key_in_order(spark):
     with open(os.path.join(out, "3.json")) as fh:
         seqs = [int(line.split('"seq":')[1].split(",")[0]) for line in fh if line.strip()]
     assert seqs == [21, 22, 23, 24, 25]
+
+
+def test_one_file_per_key_after_a_join_on_the_key(spark):
+    lines = spark.range(4000).selectExpr("id % 5 AS file", "id AS line_no", "concat('line ', id) AS line").repartition(4)
+    wanted = spark.range(5).withColumnRenamed("id", "file").repartition(3).distinct()
+    # The join is planned as a shuffle join and turns into a broadcast join while it runs.
+    conf = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {name: spark.conf.get(name, None) for name in conf}
+    out = os.path.join(tempfile.mkdtemp(prefix="coll-"), "files")
+    try:
+        for name, value in conf.items():
+            spark.conf.set(name, value)
+        written = write_files_by_key(
+            lines.join(wanted, "file", "left_semi"), out, "file", fmt="text", order=["line_no"], columns=["line"]
+        )
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert len(written) == 5
+    with open(os.path.join(out, "3.json")) as file:
+        assert file.read().splitlines() == [f"line {i}" for i in range(3, 4000, 5)]
