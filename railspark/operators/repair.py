@@ -31,7 +31,9 @@ def repaired_readings(readings: DataFrame, points: DataFrame) -> DataFrame:
     anchor = F.when(good & time.isNotNull(), place).alias("_anchor")
 
     # Copies of a line change neither the first nor the last good reading.
-    files = Window.partitionBy("source_file").orderBy("_segment")
+    # "So far" in either direction: a frame that ends with the group is computed anew for every row.
+    earlier = Window.partitionBy("source_file").orderBy("_segment")
+    later = Window.partitionBy("source_file").orderBy(F.desc("_segment"))
     edges = (
         readings.select("source_file", segment, anchor)
         .groupBy("source_file", "_segment")
@@ -39,16 +41,17 @@ def repaired_readings(readings: DataFrame, points: DataFrame) -> DataFrame:
         .select(
             "source_file",
             "_segment",
-            F.max("_last").over(files.rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier"),
-            F.min("_first").over(files.rowsBetween(1, Window.unboundedFollowing)).alias("_later"),
+            F.max("_last").over(earlier.rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier"),
+            F.min("_first").over(later.rowsBetween(Window.unboundedPreceding, -1)).alias("_later"),
         )
     )
-    lines = Window.partitionBy("source_file", "_segment").orderBy("line_no")
+    segments = Window.partitionBy("source_file", "_segment")
+    onward, backward = (segments.orderBy(line).rowsBetween(Window.unboundedPreceding, 0) for line in (F.asc("line_no"), F.desc("line_no")))
     around = (
         dedupe_lines(readings)
         .select("*", segment, anchor, good.alias("_good"), time.alias("_t"))
-        .withColumn("_before", F.max("_anchor").over(lines.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("_after", F.min("_anchor").over(lines.rowsBetween(0, Window.unboundedFollowing)))
+        .withColumn("_before", F.max("_anchor").over(onward))
+        .withColumn("_after", F.min("_anchor").over(backward))
         .join(edges, ["source_file", "_segment"])
         .withColumn("_before", F.coalesce("_before", "_earlier"))
         .withColumn("_after", F.coalesce("_after", "_later"))
