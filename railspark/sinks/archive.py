@@ -15,7 +15,7 @@ from railspark.functions.geo import finite_number
 from railspark.operators.nearest import join_nearest_track
 from railspark.operators.quality import quarantine_reason
 from railspark.sinks.collections import path_exists
-from railspark.sources.files import read_in_file_order
+from railspark.sources.files import with_line_position
 from railspark.sources.raw import EXPORT_PATTERN, RAW_FIELDS, scan_raw_telemetry, whole_name_matches
 
 ARCHIVE_COLUMNS = [
@@ -40,10 +40,7 @@ def _new_exports(spark: SparkSession, folder: str, archive: str, pattern: str) -
 
 def _distinct_lines(raw: DataFrame) -> DataFrame:
     """The first of equal lines of each file, with ``line``, its position among all data lines of the file."""
-    numbered = read_in_file_order(raw)
-    before = numbered.groupBy("source_file").agg((F.min("seq") - 1).alias("_before"))
-    first = numbered.groupBy("source_file", *RAW_FIELDS).agg(F.min("seq").alias("seq"))
-    return first.join(before, "source_file").withColumn("line", F.col("seq") - F.col("_before")).drop("seq", "_before")
+    return with_line_position(raw).groupBy("source_file", *RAW_FIELDS).agg(F.min("line").alias("line"))
 
 
 def archive_exports(

@@ -49,6 +49,21 @@ def read_in_file_order(df: DataFrame, seq_col: str = "seq") -> DataFrame:
     return numbered.select(seq_col, *columns)
 
 
+def with_line_position(df: DataFrame, position_col: str = "line") -> DataFrame:
+    """A file-source DataFrame with each row's 1-based position among the rows of its file.
+
+    One pass counts the rows of every split of a file; a split's rows then follow those of the
+    splits before it, so no row is moved.  ``df`` may be filtered by file, not by row.
+    """
+    columns = df.columns
+    placed = _with_position(df)
+    splits = placed.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first"))
+    before = F.sum("_rows").over(Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1))
+    shifts = splits.select("_file", "_block", (F.coalesce(before, F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    positioned = placed.join(F.broadcast(shifts), ["_file", "_block"])
+    return positioned.select(*columns, (F.col("_pos") + F.col("_shift")).alias(position_col))
+
+
 def scan_track_lookup(spark: SparkSession, path: str) -> DataFrame:
     """The surveyed track-point CSV (with a header) as text, keeping file order as ``seq``.
 

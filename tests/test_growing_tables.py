@@ -1,6 +1,10 @@
 """Work on long files and large tables stays spread over many tasks."""
 
+import os
+import tempfile
+
 from railspark.operators.repair import repaired_readings
+from railspark.sources.files import with_line_position
 
 POINT = "number long, lat string, lon string, track_km string, track_name string"
 
@@ -19,3 +23,19 @@ def test_repair_looks_back_only_over_rows_seen(spark):
     assert [(r["line_no"], r["position"], r["lat"]) for r in repaired.orderBy("line_no").collect()] == [
         (1, "good", -22.0), (2, "filled", -22.0), (3, "good", -22.0),
     ]
+
+
+def test_positions_in_files_of_several_splits(spark):
+    folder = tempfile.mkdtemp(prefix="lines-")
+    for name, count in (("a.txt", 3000), ("b.txt", 10), ("c.txt", 2000)):
+        with open(os.path.join(folder, name), "w") as file:
+            file.writelines(f"{n}\n" for n in range(1, count + 1))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    try:
+        read = with_line_position(spark.read.text(folder))
+        assert spark.read.text(folder).rdd.getNumPartitions() > 3
+        assert read.count() == 5010
+        assert read.where("CAST(value AS BIGINT) <> line").count() == 0
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
