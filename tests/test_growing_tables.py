@@ -2,8 +2,10 @@
 
 import os
 import tempfile
+from glob import glob
 
 from railspark.operators.repair import repaired_readings
+from railspark.sinks.placements import store_placements
 from railspark.sources.files import with_line_position
 
 POINT = "number long, lat string, lon string, track_km string, track_name string"
@@ -39,3 +41,17 @@ def test_positions_in_files_of_several_splits(spark):
         assert read.where("CAST(value AS BIGINT) <> line").count() == 0
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_each_area_of_stored_placements_gets_one_file(spark):
+    places = "CASE id % 3 WHEN 0 THEN '-22.0' WHEN 1 THEN '-21.0' ELSE '-20.0' END AS latitude"
+    readings = spark.range(0, 600, 1, 6).selectExpr("'f' AS source_file", "id AS line_no", places, "'119.0' AS longitude")
+    path = os.path.join(tempfile.mkdtemp(prefix="placements-"), "table")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        store_placements(readings, _points(spark), path)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    areas = glob(f"{path}/area=*")
+    assert len(areas) == 3 and all(len(glob(f"{area}/*.parquet")) == 1 for area in areas)
+    assert spark.read.parquet(path).count() == 600
