@@ -4,6 +4,7 @@ import os
 import tempfile
 from glob import glob
 
+from railspark.operators import quality
 from railspark.operators.repair import repaired_readings
 from railspark.sinks.placements import store_placements
 from railspark.sources.files import with_line_position
@@ -27,6 +28,14 @@ def test_repair_looks_back_only_over_rows_seen(spark):
     ]
 
 
+def test_whole_lines_are_compared_in_bounded_tasks(spark, monkeypatch):
+    monkeypatch.setattr(quality, "LINES_PER_TASK", 20, raising=False)
+    lines = spark.range(200).selectExpr("CAST(id % 2 AS STRING) AS source_file", "id div 4 AS line_no", "'x' AS kmh")
+    single = quality.dedupe_wide_lines(lines)
+    assert single.rdd.getNumPartitions() == 10
+    assert single.count() == 100
+
+
 def test_positions_in_files_of_several_splits(spark):
     folder = tempfile.mkdtemp(prefix="lines-")
     for name, count in (("a.txt", 3000), ("b.txt", 10), ("c.txt", 2000)):
