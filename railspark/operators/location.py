@@ -91,6 +91,10 @@ def preview_location_join(env: DataFrame, cars: DataFrame, n: int = 20) -> DataF
     )
 
 
+# Most cars that one task of the merge works on.
+CARS_PER_TASK = 1_000_000
+
+
 def geocode_merge_join(
     cars: DataFrame,
     tracks: DataFrame,
@@ -102,7 +106,8 @@ def geocode_merge_join(
 
     The cars are spread round-robin over ``partitions`` partitions (by
     default the cluster's parallelism) and the track documents are sent whole
-    to every partition (after a size check), so the cars never move again.  One row per (car, track point) pair with
+    to every partition (after a size check), so the cars never move again.  A partition of more
+    than ``CARS_PER_TASK`` cars is shared by several tasks.  One row per (car, track point) pair with
     equal non-NULL cells: the car's columns, ``tracks`` (the track document
     as one struct) and ``partitionID``, the 1-based partition the car was dealt to.
     """
@@ -111,8 +116,10 @@ def geocode_merge_join(
         side = broadcast_if_small(side)
     elif broadcast:
         side = F.broadcast(side)
-    spread = cars.repartition(partitions or cars.sparkSession.sparkContext.defaultParallelism)
+    partitions = partitions or cars.sparkSession.sparkContext.defaultParallelism
+    sharing = max(1, -(-cars.count() // (partitions * CARS_PER_TASK)))
+    spread = cars.repartition(partitions * sharing)
     # Tagged before the join: a lookup too large to broadcast moves the cars once more.
-    spread = spread.withColumn("partitionID", F.spark_partition_id() + 1)
+    spread = spread.withColumn("partitionID", F.spark_partition_id() % partitions + 1)
     joined = spread.join(side, spread[key] == side["_tkey"], "inner")
     return joined.select(*cars.columns, "tracks", "partitionID")

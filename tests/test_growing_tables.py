@@ -4,7 +4,9 @@ import os
 import tempfile
 from glob import glob
 
-from railspark.operators import quality
+from pyspark.sql import functions as F
+
+from railspark.operators import location, quality
 from railspark.operators.repair import repaired_readings
 from railspark.sinks.placements import store_placements
 from railspark.sources.files import with_line_position
@@ -28,6 +30,17 @@ def test_repair_looks_back_only_over_rows_seen(spark):
     ]
 
 
+def test_many_cars_share_a_partition_among_tasks(spark, monkeypatch):
+    monkeypatch.setattr(location, "CARS_PER_TASK", 10, raising=False)
+    cars = spark.range(100).select("id", F.lit("qq").alias("geocode"))
+    tracks = spark.createDataFrame([(1, "qq"), (2, "qq")], "number long, geocode string")
+    merged = location.geocode_merge_join(cars, tracks, 3)
+    assert merged.rdd.getNumPartitions() == 12
+    rows = merged.select("id", "tracks.number", "partitionID").collect()
+    assert len({(r["id"], r["number"]) for r in rows}) == len(rows) == 200
+    assert {r["partitionID"] for r in rows} == {1, 2, 3}
+
+
 def test_whole_lines_are_compared_in_bounded_tasks(spark, monkeypatch):
     monkeypatch.setattr(quality, "LINES_PER_TASK", 20, raising=False)
     lines = spark.range(200).selectExpr("CAST(id % 2 AS STRING) AS source_file", "id div 4 AS line_no", "'x' AS kmh")
