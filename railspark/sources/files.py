@@ -93,16 +93,14 @@ def read_batch_files(spark: SparkSession, folder: str, size: int) -> DataFrame:
     """Stream records of numbered batch files ``<batch>.json`` with ``batch`` and ``seq``.
 
     ``seq`` is recovered from the file number and the line's position in
-    the file: ``(batch - 1) * size + position``.  The position is a row
-    number within one file, a group bounded by the batch size.
+    the file: ``(batch - 1) * size + position``.
     """
     schema = stream_record_schema(coordinates_as_text=False)
     df = spark.read.schema(schema).options(**JSON_READ_OPTIONS).json(folder)
-    named = _with_position(df.drop("_corrupt_record")).withColumn(
+    named = df.drop("_corrupt_record").withColumn(
         "batch", F.regexp_extract(F.col("_metadata.file_name"), r"^(\d+)\.json$", 1).cast("bigint")
     )
-    w = Window.partitionBy("_file").orderBy("_block", "_pos")
-    positioned = named.withColumn("_line", F.row_number().over(w))
+    positioned = with_line_position(named, "_line")
     seq = ((F.col("batch") - 1) * F.lit(size) + F.col("_line")).cast("bigint")
     return positioned.select("batch", seq.alias("seq"), *[c for c in df.columns if c != "_corrupt_record"])
 
