stream_batch_files: parse each number of a stream record once

Symptom: Most of the work of writing stream record files went into turning the text of 17 measures into numbers.
Evidence: Over 1,859,283 records, the stage that makes the records took 32 s of JVM CPU, more than any other. Its plan matched and parsed every text twice, once to test for infinity and once for the value.
Fix: A first step parses each text into a column, and a second step tests that column for infinity. stream_record gains in the same way.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1860 -> 1261 s, shuffle 4.39 -> 4.39 GB, spill 0.00 -> 0.00 GB, read 14.61 -> 14.61 GB, longest task 80 -> 25 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 9593 -> 5604 s, shuffle 26.18 -> 26.18 GB, spill 0.00 -> 0.00 GB, read 87.29 -> 87.29 GB, longest task 173 -> 44 s, peak JVM execution memory of a task 319 -> 319 MB; with hot keys, at 1 GB of input CPU 1942 -> 1138 s, shuffle 4.37 -> 4.37 GB, spill 0.00 -> 0.00 GB, read 14.60 -> 14.60 GB, longest task 74 -> 23 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -7,6 +7,8 @@ so it stays inside whole-stage code generation and runs on the executors.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -46,6 +48,16 @@ def _parsed(text: str | Column) -> Column:
     return F.when(as_text.rlike(_NUMBER_TEXT), F.trim(as_text)).try_cast("double")
 
 
+def with_finite_numbers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``df`` with ``columns`` replaced by what :func:`finite_number` reads in them.
+
+    The test for infinity uses a value twice. Here it tests a column that the step before
+    made, so each text is matched and parsed once.
+    """
+    parsed = df.withColumns({c: _parsed(c) for c in columns})
+    return parsed.withColumns({c: F.when(F.abs(F.col(c)) < F.lit(float("inf")), F.col(c)) for c in columns})
+
+
 def usable_latitude(text: str | Column) -> Column:
     """Latitude in degrees when the text is a finite number in [-90, 90]."""
     v = _parsed(text)

@@ -2,7 +2,7 @@
 
 Car records keep the raw text of every field, NULL included; environment
 records add a repeatable temperature and humidity; stream records carry
-typed numbers the way the feed sends them.  All are single projections, so
+typed numbers the way the feed sends them.  All are plain projections, so
 they pipeline into whatever reads the raw rows.
 """
 
@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railspark.functions.geo import finite_number, with_geocode
+from railspark.functions.geo import with_finite_numbers, with_geocode
 
 # Raw fields of the flat car record, by output name, in output order.
 CAR_FLAT_FIELDS = [
@@ -175,15 +175,6 @@ def env_document(numbered: DataFrame, seed: int = 0, seq: str = "seq") -> DataFr
     )
 
 
-def _typed(src: str, kind: str) -> Column:
-    if kind == "string":
-        return F.col(src)
-    if kind == "bigint":
-        # Whole numbers only; anything else reads as NULL.
-        return F.trim(F.col(src)).try_cast("bigint")
-    return finite_number(src)
-
-
 def stream_record(raw: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     """The 22-field stream record of each raw reading.
 
@@ -193,8 +184,8 @@ def stream_record(raw: DataFrame, keep: Sequence[str] | None = None) -> DataFram
     """
     fields = []
     for name, src, kind in STREAM_FIELDS:
-        if name == "LATACC":
-            fields.append(F.trim(F.replace(F.col(src), F.lit("."), F.lit(""))).try_cast("bigint").alias(name))
-        else:
-            fields.append(_typed(src, kind).alias(name))
-    return raw.select(*_keys(raw, keep), *fields)
+        text = F.replace(F.col(src), F.lit("."), F.lit("")) if name == "LATACC" else F.col(src)
+        # Whole numbers only; anything else reads as NULL.
+        fields.append((F.trim(text).try_cast("bigint") if kind == "bigint" else text).alias(name))
+    record = raw.select(*_keys(raw, keep), *fields)
+    return with_finite_numbers(record, [name for name, _, kind in STREAM_FIELDS if kind == "double"])
