@@ -3,19 +3,18 @@ and stream JSON folders.
 
 Spark reads a file split from start to end, so inside one split the rows
 come in line order and ``monotonically_increasing_id()`` grows with it.
-Ordering by (file path, split start, that id) therefore gives file order,
-and the global ordinal of :mod:`railspark.operators.ordinal` turns it into
-1-based positions without funnelling rows through one task.
+A row's position therefore follows from that id and the row counts of the
+splits before its own, without moving rows or funnelling them through one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from railspark.functions.documents import CORRUPT_COLUMN, JSON_READ_OPTIONS, is_one_document, stream_record_schema
-from railspark.operators.ordinal import number_rows
+from railspark.session import materialize
 
 # Columns of the surveyed track lookup CSV, in file order.
 LOOKUP_COLUMNS = [
@@ -32,36 +31,42 @@ def _with_position(df: DataFrame) -> DataFrame:
     )
 
 
+def _numbered_by_splits(placed: DataFrame, order: WindowSpec) -> DataFrame:
+    """Add ``_position``: each row's 1-based position when the splits of the files follow one another in ``order``.
+
+    One pass counts the rows of every split; a split's rows then follow those of the splits
+    before it, so no row is moved or sorted.
+    """
+    splits = placed.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first"))
+    before = F.sum("_rows").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    shifts = splits.select("_file", "_block", (F.coalesce(before, F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    positioned = placed.join(F.broadcast(shifts), ["_file", "_block"])
+    return positioned.withColumn("_position", F.col("_pos") + F.col("_shift"))
+
+
 def read_in_file_order(df: DataFrame, seq_col: str = "seq") -> DataFrame:
     """A file-source DataFrame numbered 1, 2, ... in (folder, part number, file name, line) order.
 
     Part numbers are compared as numbers: past 100,000 parts their texts have
-    different lengths.
+    different lengths.  The files are parsed once, into a Parquet table that the
+    count and all later steps read.
     """
     columns = df.columns
-    placed = _with_position(df).withColumns(
-        {
-            "_folder": F.regexp_replace("_file", "[^/]*$", ""),
-            "_part_no": F.regexp_extract("_file", r"/part-(\d+)[^/]*$", 1).try_cast("bigint"),
-        }
-    )
-    numbered = number_rows(placed, ["_folder", "_part_no", "_file", "_block", "_pos"], seq_col)
-    return numbered.select(seq_col, *columns)
+    placed = materialize(_with_position(df), "file-order")
+    folder = F.regexp_replace("_file", "[^/]*$", "")
+    part_no = F.regexp_extract("_file", r"/part-(\d+)[^/]*$", 1).try_cast("bigint")
+    numbered = _numbered_by_splits(placed, Window.orderBy(folder, part_no, "_file", "_block"))
+    return numbered.select(F.col("_position").alias(seq_col), *columns)
 
 
 def with_line_position(df: DataFrame, position_col: str = "line") -> DataFrame:
     """A file-source DataFrame with each row's 1-based position among the rows of its file.
 
-    One pass counts the rows of every split of a file; a split's rows then follow those of the
-    splits before it, so no row is moved.  ``df`` may be filtered by file, not by row.
+    ``df`` may be filtered by file, not by row.
     """
     columns = df.columns
-    placed = _with_position(df)
-    splits = placed.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first"))
-    before = F.sum("_rows").over(Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1))
-    shifts = splits.select("_file", "_block", (F.coalesce(before, F.lit(0)) - F.col("_first") + 1).alias("_shift"))
-    positioned = placed.join(F.broadcast(shifts), ["_file", "_block"])
-    return positioned.select(*columns, (F.col("_pos") + F.col("_shift")).alias(position_col))
+    positioned = _numbered_by_splits(_with_position(df), Window.partitionBy("_file").orderBy("_block"))
+    return positioned.select(*columns, F.col("_position").alias(position_col))
 
 
 def scan_track_lookup(spark: SparkSession, path: str) -> DataFrame:
