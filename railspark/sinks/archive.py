@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railspark.functions.geo import finite_number
+from railspark.functions.geo import with_finite_numbers
 from railspark.operators.nearest import join_nearest_track
 from railspark.operators.quality import quarantine_reason
 from railspark.sinks.collections import path_exists
@@ -57,16 +57,15 @@ def archive_exports(
     lines = _distinct_lines(scan_raw_telemetry(spark, paths, pattern)).withColumn("reason", quarantine_reason())
     placed = join_nearest_track(lines, points)
     name = F.col("source_file")
-    typed = placed.withColumns(
+    described = placed.withColumns(
         {
             "car": F.regexp_extract(name, f"^(?:{pattern})$", 1),
             "day": F.regexp_extract(name, f"^(?:{pattern})$", 2),
-            "trackkm": finite_number("trackkm"),
             "set_aside": F.col("reason").isNotNull(),
             "position_text": F.when(F.col("reason").isNotNull(), F.concat_ws(",", "latitude", "longitude")),
-            **{measure: finite_number(measure) for measure in _MEASURES},
         }
     )
+    typed = with_finite_numbers(described, [*_MEASURES, "trackkm"])
     columns = [*ARCHIVE_COLUMNS, "reason", "position_text", "set_aside"]
     typed.select(*columns).write.partitionBy("set_aside").mode("append").parquet(archive)
     return len(paths)

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from railspark.operators import records
+from railspark.operators.quality import quarantine_reason
 from railspark.sources.files import read_in_file_order
 from railspark.sources.raw import RAW_SCHEMA
 
@@ -43,3 +44,15 @@ def test_files_are_parsed_once_to_number_their_rows(spark, tmp_path):
 
 def test_an_empty_folder_has_no_rows_to_number(spark, tmp_path):
     assert read_in_file_order(spark.read.text(str(tmp_path))).count() == 0
+
+
+def test_positions_are_judged_with_two_parses_of_each_coordinate(spark):
+    want = {
+        ("90", " -180 "): None, ("0", "5"): None, ("-0.0", "0e5"): "lost_fix",
+        ("90.1", "0"): "bad_coordinate", ("0", "1e400"): "bad_coordinate", ("NaN", "1"): "bad_coordinate",
+        ("", "1"): "bad_coordinate", (None, "x"): "missing_coordinate", ("x", None): "missing_coordinate",
+    }
+    positions = spark.createDataFrame([*want, *want], "latitude string, longitude string")
+    judged = positions.select("*", quarantine_reason().alias("reason"))
+    assert [r.reason for r in judged.collect()] == [*want.values()] * 2
+    assert _plan(judged).count("RLIKE") <= 4
